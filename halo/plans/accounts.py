@@ -12,40 +12,23 @@ registered under their names; the tests compare the two.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halo.functions.attributes import hometown_81
 from halo.operators import neighborhoods as nb
-from halo.sources.tables import (account_vertices, directed_edges, mutual_edges, normalize_accounts,
-                                 read_table, symmetrize)
-
-
-@dataclass
-class AccountGraph:
-    vertices: DataFrame  # (id, attrs)
-    edges: DataFrame  # (src, dst) bag
-    centers: DataFrame  # (id, attrs)
-
-    @property
-    def star(self) -> DataFrame:
-        return nb.star_edges(self.centers, self.edges)
-
-    @property
-    def members(self) -> DataFrame:
-        return nb.closed_neighborhoods(self.star)
+from halo.operators.graph import CenteredGraph
+from halo.sources.tables import account_vertices, directed_edges, mutual_edges, normalize_accounts, read_table
 
 
-def account_graph(spark: SparkSession, base: str, mutual: bool = True) -> AccountGraph:
+def account_graph(spark: SparkSession, base: str, mutual: bool = True) -> CenteredGraph:
     """The account graph with the example centers."""
     accounts = read_table(spark, base, "accounts").select("account_id", "attrs")
     links = read_table(spark, base, "links").select("src", "dst")
     vertices = account_vertices(accounts)
     edges = mutual_edges(links) if mutual else directed_edges(links)
     centers = nb.select_centers(vertices, hometown_81("attrs"))
-    return AccountGraph(vertices, edges, centers)
+    return CenteredGraph(vertices, edges, centers)
 
 
 # Shared SQL definitions of the cleaned vertices, the mutual edge bag and the

@@ -16,20 +16,21 @@ from pyspark.sql import functions as F
 from halo.operators import neighborhoods as nb
 from halo.operators.batching import DEFAULT_CAPACITY, capacity_batches
 from halo.operators.ordering import number_rows, signatures
-from halo.plans.accounts import ACCOUNT_GRAPH_SQL, AccountGraph, account_graph
+from halo.operators.graph import CenteredGraph
+from halo.plans.accounts import ACCOUNT_GRAPH_SQL, account_graph
 from halo.session import fresh_path
 
 SIGNATURE_LENGTH = 4
 
 
-def neighborhood_table(g: AccountGraph, keys=None) -> DataFrame:
+def neighborhood_table(g: CenteredGraph, keys=None) -> DataFrame:
     """``(center, weight, signature)`` for every neighborhood of ``g``."""
     w = nb.subgraph_weights(g.centers, g.star, keys).select(*(keys or []), "center", "weight")
     sig = signatures(g.members, SIGNATURE_LENGTH, keys)
     return w.join(sig, on=list(keys or []) + ["center"])
 
 
-def plan_batches(g: AccountGraph, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
+def plan_batches(g: CenteredGraph, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
     """``(center, pos, weight, signature, batch_id)`` of ``g``'s neighborhoods."""
     t = neighborhood_table(g)
     out = capacity_batches(t, ["signature", "center"], "weight", capacity, pos="pos")
