@@ -21,7 +21,7 @@ def tokens(line: Column) -> Column:
 
 def is_integer(token: Column) -> Column:
     """True for an optionally signed decimal integer that fits 64 bits."""
-    return token.rlike(INTEGER_PATTERN) & F.try_cast(token, "bigint").isNotNull()
+    return token.rlike(INTEGER_PATTERN) & token.try_cast("bigint").isNotNull()
 
 
 def all_integers(toks: Column) -> Column:
@@ -31,7 +31,7 @@ def all_integers(toks: Column) -> Column:
 
 def to_long(token: Column) -> Column:
     """A token as a 64-bit integer, null when it is not one."""
-    return F.when(is_integer(token), F.try_cast(token, "bigint"))
+    return F.when(is_integer(token), token.try_cast("bigint"))
 
 
 def base_name(file_name: Column) -> Column:
