@@ -50,9 +50,7 @@ def hometown_81(col: Column | str = "attrs") -> Column:
 
 def attr_category(attr: Column) -> Column:
     """Text before the last ';' of an attribute, or the whole text."""
-    pos = F.length(attr) - F.locate(";", F.reverse(attr)) + F.lit(1)
-    has = F.locate(";", attr) > 0
-    return F.when(has, F.substring(attr, F.lit(1), pos - 1)).otherwise(attr)
+    return F.when(attr.contains(";"), F.regexp_extract(attr, r"^([\s\S]*);", 1)).otherwise(attr)
 
 
 def decode_flags(names: Column, flags: Column) -> Column:
