@@ -140,3 +140,90 @@ deg AS (SELECT x, count(*) AS d FROM ends GROUP BY x),
 tri AS (SELECT count(*) AS t
         FROM simple e1 JOIN simple e2 ON e1.u = e2.u AND e1.v < e2.v JOIN simple e3 ON e3.u = e1.v AND e3.v = e2.v)
 SELECT ((SELECT coalesce(sum(d * (d - 1) // 2), 0) FROM deg) - 3 * (SELECT t FROM tri))::BIGINT AS weak_ties_total"""
+
+
+RENDERED_EGOS = (0, 1, 2)
+
+
+def render_ego_lines(g: CenteredGraph, pairs: DataFrame, egos) -> DataFrame:
+    """``(file_name, line_no, line)`` of the ego file sets of ``egos``.
+
+    The dictionary is every distinct attribute, sorted and numbered by a
+    distributed global order; a vertex's flags are one ``0``/``1`` per
+    dictionary entry.  ``E.feat`` lists E's distinct neighbors and ``E.edges``
+    every ``pairs`` row (one per order) between two of them.  ``line_no``
+    orders the lines of a file; it is dense only where order matters
+    (``.featnames``).
+    """
+    from halo.operators.ordering import number_rows
+
+    spark = g.vertices.sparkSession
+    ego_ids = spark.createDataFrame([(int(e),) for e in egos], "ego bigint")
+    vocab = g.vertices.select(F.explode("attrs").alias("name")).distinct()
+    numbered = number_rows(vocab, ["name"]).select("name", (F.col("pos") - 1).alias("idx"))
+    names = numbered.agg(F.transform(F.sort_array(F.collect_list(F.struct("idx", "name"))),
+                                     lambda s: s["name"]).alias("_names"))
+
+    def flags(attrs):
+        return F.array_join(F.transform("_names", lambda n: F.when(F.array_contains(attrs, n), "1")
+                                        .otherwise("0")), " ")
+
+    ego_name = F.col("ego").cast("string")
+    featnames = ego_ids.crossJoin(numbered).select(
+        F.concat(ego_name, F.lit(".featnames")).alias("file_name"), (F.col("idx") + 1).alias("line_no"),
+        F.concat(F.col("idx").cast("string"), F.lit(" "), F.col("name")).alias("line"))
+    ego_attrs = (ego_ids.join(g.vertices, ego_ids.ego == g.vertices.id, "left")
+                 .select("ego", F.coalesce("attrs", F.array().cast("array<string>")).alias("attrs")))
+    egofeat = ego_attrs.crossJoin(F.broadcast(names)).select(
+        F.concat(ego_name, F.lit(".egofeat")).alias("file_name"), F.lit(1).cast("bigint").alias("line_no"),
+        flags(F.col("attrs")).alias("line"))
+    nbrs = (g.edges.join(ego_ids, g.edges.src == ego_ids.ego, "left_semi")
+            .where(F.col("src") != F.col("dst"))
+            .select(F.col("src").alias("ego"), F.col("dst").alias("v")).distinct())
+    nbr_attrs = (nbrs.join(g.vertices, nbrs.v == g.vertices.id, "left")
+                 .select("ego", "v", F.coalesce("attrs", F.array().cast("array<string>")).alias("attrs")))
+    feat = nbr_attrs.crossJoin(F.broadcast(names)).select(
+        F.concat(ego_name, F.lit(".feat")).alias("file_name"), F.col("v").alias("line_no"),
+        F.concat(F.col("v").cast("string"), F.lit(" "), flags(F.col("attrs"))).alias("line"))
+    left = nbrs.select("ego", F.col("v").alias("src"))
+    right = nbrs.select("ego", F.col("v").alias("dst"))
+    edges = (pairs.join(left, "src").join(right, ["ego", "dst"])
+             .select(F.concat(ego_name, F.lit(".edges")).alias("file_name"), F.col("src").alias("line_no"),
+                     F.concat(F.col("src").cast("string"), F.lit(" "), F.col("dst").cast("string")).alias("line")))
+    return featnames.unionByName(egofeat).unionByName(feat).unionByName(edges)
+
+
+def render_ego_files(spark: SparkSession, base: str) -> DataFrame:
+    """Write the ego files of parts 0, 1 and 2 to a fresh folder; return the lines written."""
+    from halo.session import fresh_path
+    from halo.sources.ego_files import write_ego_folder
+
+    lineitem = read_table(spark, base, "lineitem").select("l_orderkey", "l_partkey", "l_quantity")
+    rendered = render_ego_lines(copurchase_graph(spark, base), copurchase_pairs(lineitem), RENDERED_EGOS)
+    folder = fresh_path(spark, "ego_files")
+    write_ego_folder(rendered, folder)
+    return spark.read.text(folder).select(F.col("_metadata.file_name").alias("file_name"),
+                                          F.col("value").alias("line"))
+
+
+RENDERED_EGO_FILES_SQL = "WITH " + COPURCHASE_SQL + """,
+egos AS (SELECT * FROM (VALUES (0), (1), (2)) t(ego)),
+vocab AS (SELECT name, row_number() OVER (ORDER BY name) - 1 AS idx FROM (SELECT DISTINCT unnest(attrs) AS name FROM vertices)),
+d AS (SELECT list(name ORDER BY idx) AS names FROM vocab),
+nbrs AS (SELECT DISTINCT e.src AS ego, e.dst AS v FROM edges e JOIN egos ON e.src = egos.ego WHERE e.src <> e.dst),
+lines AS (
+  SELECT egos.ego::VARCHAR || '.featnames' AS file_name, idx::VARCHAR || ' ' || name AS line FROM egos, vocab
+  UNION ALL
+  SELECT egos.ego::VARCHAR || '.egofeat',
+         array_to_string(list_transform(d.names, lambda n: CASE WHEN list_contains(coalesce(v.attrs, []::VARCHAR[]), n)
+                                                                THEN '1' ELSE '0' END), ' ')
+  FROM egos LEFT JOIN vertices v ON v.id = egos.ego, d
+  UNION ALL
+  SELECT nbrs.ego::VARCHAR || '.feat', nbrs.v::VARCHAR || ' ' ||
+         array_to_string(list_transform(d.names, lambda n: CASE WHEN list_contains(coalesce(v.attrs, []::VARCHAR[]), n)
+                                                                THEN '1' ELSE '0' END), ' ')
+  FROM nbrs LEFT JOIN vertices v ON v.id = nbrs.v, d
+  UNION ALL
+  SELECT a.ego::VARCHAR || '.edges', p.src::VARCHAR || ' ' || p.dst::VARCHAR
+  FROM directed p JOIN nbrs a ON a.v = p.src JOIN nbrs b ON b.v = p.dst AND b.ego = a.ego)
+SELECT file_name, line FROM lines"""

@@ -38,3 +38,25 @@ def test_known_values(spark, folder):
     assert rows_of(cp.copurchase_batch_count(spark, base)) == [batches]
     assert rows_of(cp.copurchase_triangles(spark, base)) == [(triangles,)]
     assert rows_of(cp.copurchase_weak_ties_total(spark, base)) == [(weak,)]
+
+
+def test_render_ego_files_round_trip(spark, tmp_path):
+    from halo.sources import ego_files as ef
+
+    base = sf("sf0.001")
+    rendered = cp.render_ego_files(spark, base)
+    assert_matches_sql(rendered, base, cp.RENDERED_EGO_FILES_SQL)
+
+    lineitem = spark.read.parquet(f"{base}/lineitem.parquet")
+    lines = cp.render_ego_lines(cp.copurchase_graph(spark, base), cp.copurchase_pairs(lineitem), cp.RENDERED_EGOS)
+    folder = str(tmp_path / "egos")
+    ef.write_ego_folder(lines, folder)
+    read, entries = ef.read_ego_folder(spark, folder, "mutual")
+    # Featnames and egofeat come back line for line, with their numbers.
+    ordered = lines.where(~lines.file_name.endswith(".feat") & ~lines.file_name.endswith(".edges"))
+    assert rows_of(read.join(ordered.select("file_name"), "file_name", "left_semi")
+                   .select("file_name", "line_no", "line")) == rows_of(ordered)
+    assert rows_of(read.select("file_name", "line")) == rows_of(lines.select("file_name", "line"))
+    assert ef.validate_ego_files(read, entries).count() == 0
+    verts = ef.load_ego_vertices(read, ef.accepted_egos(read, ef.validate_ego_files(read, entries), entries))
+    assert verts.select("ego_id").distinct().count() == 3
