@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ from halo.session import work_dir
 
 LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 LOCAL_MASK = (1 << LOCAL_BITS) - 1
-ROWS_PER_BLOCK = 1_000_000
+ROWS_PER_BLOCK = 250_000
 
 
 def signatures(members: DataFrame, k: int = 4, keys: Sequence[str] | None = None) -> DataFrame:
@@ -58,13 +59,19 @@ def ordered_blocks(df: DataFrame, order: Sequence[Column | str], blocks: int | N
     the block).  ``order`` must be unique per row.  Partition ``i`` of the
     result is block ``i``, sorted.
     """
-    nblk = blocks or block_count(df, rows_per_block)
-    ranged = df.repartitionByRange(nblk, *order).sortWithinPartitions(*order)
-    rid = F.monotonically_increasing_id()
-    tagged = ranged.withColumn("_rid", rid).select(
-        "*", F.shiftright(F.col("_rid"), LOCAL_BITS).alias("_blk"),
-        F.col("_rid").bitwiseAND(F.lit(LOCAL_MASK)).alias("_idx")).drop("_rid")
-    return materialize(tagged)
+    # The input is evaluated once: counting, sampling the range bounds and
+    # writing the blocks all read the persisted copy.
+    src = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        nblk = blocks or block_count(src, rows_per_block)
+        ranged = src.repartitionByRange(nblk, *order).sortWithinPartitions(*order)
+        rid = F.monotonically_increasing_id()
+        tagged = ranged.withColumn("_rid", rid).select(
+            "*", F.shiftright(F.col("_rid"), LOCAL_BITS).alias("_blk"),
+            F.col("_rid").bitwiseAND(F.lit(LOCAL_MASK)).alias("_idx")).drop("_rid")
+        return materialize(tagged)
+    finally:
+        src.unpersist()
 
 
 def block_offsets(blocks: DataFrame, weight: str | None = None) -> DataFrame:

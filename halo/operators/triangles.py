@@ -124,27 +124,32 @@ def single_vertex_weak_ties(simple: DataFrame, vertex_id: int) -> DataFrame:
         (F.col("d") * (F.col("d") - 1) / 2 - F.col("t")).cast("bigint").alias("weak_ties"))
 
 
-def approx_triangle_count(simple: DataFrame, colors: int = 2, seed: int | None = None) -> DataFrame:
+def approx_triangle_count(simple: DataFrame, colors: int = 2, rounds: int = 2,
+                          seed: int | None = None) -> DataFrame:
     """Estimate of the triangle count by color sampling.
 
-    Each vertex gets one of ``colors`` colors from a seeded hash; only edges
-    whose endpoints share a color are kept, and the triangles of that graph
-    are counted exactly and scaled by ``colors**2``.  A triangle survives with
-    probability ``1/colors**2``; triangles that share only a vertex survive
-    independently, which keeps the variance low on hub-heavy graphs, and the
-    sampled graph has about ``1/colors`` of the edges and ``1/colors**2`` of
-    the wedges.  When the sample holds no triangle, the exact count is
+    Each round gives every vertex one of ``colors`` colors from a seeded hash
+    and keeps only edges whose endpoints share a color; the triangles of that
+    graph are counted exactly and scaled by ``colors**2``.  A triangle
+    survives with probability ``1/colors**2``, and triangles that share only
+    a vertex survive independently, which keeps the variance low on
+    hub-heavy graphs.  A round keeps about ``1/colors`` of the edges and
+    ``1/colors**2`` of the wedges; the estimate is the mean of ``rounds``
+    independent rounds.  When no round finds a triangle the exact count is
     returned instead, so the estimate is 0 only for a triangle-free graph.
-    This runs one small aggregate as an action.
+    This runs small aggregates as actions.
     """
     import random
 
     spark = simple.sparkSession
-    s = seed if seed is not None else random.randrange(1 << 30)
-    cu = F.pmod(F.xxhash64(F.col("u"), F.lit(s)), F.lit(colors))
-    cv = F.pmod(F.xxhash64(F.col("v"), F.lit(s)), F.lit(colors))
-    sampled = list_triangles(simple.where(cu == cv)).count()
-    estimate = float(sampled * colors * colors)
-    if sampled == 0:
+    rng = random.Random(seed)
+    found = []
+    for _ in range(rounds):
+        s = rng.randrange(1 << 30)
+        cu = F.pmod(F.xxhash64(F.col("u"), F.lit(s)), F.lit(colors))
+        cv = F.pmod(F.xxhash64(F.col("v"), F.lit(s)), F.lit(colors))
+        found.append(list_triangles(simple.where(cu == cv)).count())
+    estimate = float(sum(found)) * colors * colors / rounds
+    if sum(found) == 0:
         estimate = float(list_triangles(simple).count())
     return spark.createDataFrame([(estimate,)], "triangle_estimate double")

@@ -27,7 +27,9 @@ def account_graph(spark: SparkSession, base: str, mutual: bool = True) -> Center
     links = read_table(spark, base, "links").select("src", "dst")
     vertices = account_vertices(accounts)
     edges = mutual_edges(links) if mutual else directed_edges(links)
-    centers = nb.select_centers(vertices, hometown_81("attrs"))
+    # The predicate gives the same answer on the raw list as on the cleaned
+    # set, so it runs before the sort and deduplication of the attributes.
+    centers = account_vertices(accounts.where(hometown_81("attrs")))
     return CenteredGraph(vertices, edges, centers)
 
 
