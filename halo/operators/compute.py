@@ -5,9 +5,9 @@
   built-in column expression states.
 * :func:`map_subgraphs` calls a Python function once per neighborhood with
   its center id, its star edges and its member-to-attributes map.  Members
-  and edges are shuffled by center and cogrouped, so each call sees one
-  whole neighborhood in one Python worker; a size guard fails the job with a
-  clear message before a neighborhood too large for a worker is gathered.
+  and edges are shuffled by center and sorted, so each call sees one whole
+  neighborhood in one Python worker; a size guard fails the job with a clear
+  message before a neighborhood too large for a worker is gathered.
 * :func:`fold_results` reduces per-neighborhood results with combiners and
   identities.  Built-in combiners run as Spark aggregates; Python combiners
   fold each partition first and then merge one partial per partition.
@@ -54,27 +54,71 @@ def map_subgraphs(members: DataFrame, star: DataFrame,
                   max_edges: int = DEFAULT_MAX_EDGES) -> DataFrame:
     """One result row per neighborhood from ``fn(center, edges, vertices)``.
 
-    ``members(center, member, attrs)`` gives the member map (use
-    :func:`halo.operators.neighborhoods.map_of_empty_attrs` for the empty
-    sets user code gets by default, or ``member_attribute_maps`` for real
-    ones); ``star(center, dst)`` gives the edges as ``(src, dst)`` rows with
+    ``members(center, member[, attrs])`` gives the member map: without an
+    ``attrs`` column every member gets the empty set user code receives by
+    default (and no attribute data is shipped to Python); pass
+    ``member_attribute_maps`` for real ones.  ``star(center, dst)`` gives the edges as ``(src, dst)`` rows with
     ``src`` the center.  ``fn`` returns a dict of the schema's columns other
     than ``center``.
+
+    Member and edge rows are hash-partitioned by center and sorted within
+    each partition, so a neighborhood's rows are contiguous; each Python
+    worker streams its partition and holds one neighborhood at a time.
     """
     guarded = guard_neighborhood_size(star, max_edges)
-    edges = guarded.select("center", F.col("center").alias("src"), "dst")
+    with_attrs = "attrs" in members.columns
+    extra_m = [F.col("attrs").alias("_attrs")] if with_attrs else []
+    extra_e = [F.lit(None).cast("array<string>").alias("_attrs")] if with_attrs else []
+    m = members.select("center", F.lit(0).alias("_tag"), F.col("member").alias("_a"),
+                       F.lit(None).cast("bigint").alias("_b"), *extra_m)
+    e = guarded.select("center", F.lit(1).alias("_tag"), F.col("center").alias("_a"),
+                       F.col("dst").alias("_b"), *extra_e)
+    rows = m.unionByName(e).repartition("center").sortWithinPartitions("center", "_tag")
     out_schema = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
     names = out_schema.fieldNames()
 
-    def run(key, mpdf: pd.DataFrame, epdf: pd.DataFrame) -> pd.DataFrame:
-        center = int(key[0])
-        vmap = {int(m): list(a) if a is not None else [] for m, a in zip(mpdf["member"], mpdf["attrs"])}
-        row = dict(fn(center, epdf[["src", "dst"]].reset_index(drop=True), vmap))
+    def one(center: int, g: pd.DataFrame) -> list:
+        mem = g[g["_tag"] == 0]
+        edg = g[g["_tag"] == 1]
+        if with_attrs:
+            vmap = {int(a): list(v) if v is not None else [] for a, v in zip(mem["_a"], mem["_attrs"])}
+        else:
+            vmap = {int(a): [] for a in mem["_a"]}
+        edges = pd.DataFrame({"src": edg["_a"].to_numpy(), "dst": edg["_b"].to_numpy()})
+        row = dict(fn(center, edges, vmap))
         row["center"] = center
-        return pd.DataFrame([[row.get(n) for n in names]], columns=names)
+        return [row.get(n) for n in names]
 
-    return (members.select("center", "member", "attrs").groupBy("center")
-            .cogroup(edges.groupBy("center")).applyInPandas(run, out_schema))
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pending: list[pd.DataFrame] = []  # rows of one center that may continue
+        pending_center = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            centers = pdf["center"].to_numpy()
+            last = centers[-1]
+            out = []
+            if pending and pending_center != centers[0]:
+                out.append(one(int(pending_center), pd.concat(pending)))
+                pending = []
+            if pending and pending_center == last:
+                pending.append(pdf)
+            else:
+                tail = centers == last
+                body = pdf[~tail]
+                if pending:
+                    lead = body["center"].to_numpy() == pending_center
+                    out.append(one(int(pending_center), pd.concat(pending + [body[lead]])))
+                    body = body[~lead]
+                for center, g in body.groupby("center", sort=False):
+                    out.append(one(int(center), g))
+                pending, pending_center = [pdf[tail]], last
+            if out:
+                yield pd.DataFrame(out, columns=names)
+        if pending:
+            yield pd.DataFrame([one(int(pending_center), pd.concat(pending))], columns=names)
+
+    return rows.mapInPandas(run, out_schema)
 
 
 def fold_results(df: DataFrame, specs: Sequence[tuple[str, str, str | Callable, object]],

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from halo.functions.attributes import attr_category
 from halo.operators import compute
-from halo.operators import neighborhoods as nb
 from halo.plans.accounts import ACCOUNT_GRAPH_SQL, account_graph
 from halo.sources.tables import normalize_accounts, read_table
 
@@ -64,7 +63,7 @@ DESCRIBE_SCHEMA = "center long, member_count long, edge_count long, loop_count l
 def map_subgraphs(spark: SparkSession, base: str) -> DataFrame:
     """Run the example function once per neighborhood, on empty attribute sets."""
     g = account_graph(spark, base)
-    return compute.map_subgraphs(nb.map_of_empty_attrs(g.members), g.star, describe_neighborhood,
+    return compute.map_subgraphs(g.members, g.star, describe_neighborhood,
                                  DESCRIBE_SCHEMA)
 
 

@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from halo.functions.attributes import clean_attrs
@@ -63,6 +63,22 @@ def discover_egos(lines: DataFrame, entries: DataFrame | None = None) -> DataFra
             .where(F.col("ego_id").isNotNull()).distinct())
 
 
+def file_sets(lines: DataFrame, entries: DataFrame | None = None) -> DataFrame:
+    """``(dataset, ego_id, n_featnames, n_egofeat, n_feat, n_edges)``: one row per discovered ego.
+
+    One partially aggregated pass over the lines gives discovery and the
+    line count of each of the ego's files (0 when the file is missing).
+    """
+    c = classify(lines).select("dataset", "ego_id", "kind")
+    if entries is not None:
+        c = c.unionByName(classify(entries.select(
+            "dataset", "file_name", F.lit(0).cast("bigint").alias("line_no"), F.lit(None).cast("string").alias("line")))
+            .select("dataset", "ego_id", F.lit("").alias("kind")))
+    return (c.where(F.col("ego_id").isNotNull())
+            .groupBy(*GRAPH)
+            .agg(*[F.sum((F.col("kind") == k).cast("long")).alias(f"n_{k}") for k in KINDS]))
+
+
 def parse_feature_names(lines: DataFrame) -> DataFrame:
     """``(dataset, ego_id, feature_idx, name)``: name is the text after the first space."""
     fn = ego_lines(lines, "featnames")
@@ -122,25 +138,25 @@ def parse_ego_features(lines: DataFrame, dicts: DataFrame | None = None) -> Data
 
 def validate_ego_files(lines: DataFrame, entries: DataFrame | None = None) -> DataFrame:
     """Every violation of every discovered file set: ``(dataset, ego_id, file_name, line_no, rule)``."""
-    egos = discover_egos(lines, entries)
-    el = ego_lines(lines)
-    counts = el.groupBy(*GRAPH, "kind").agg(F.count(F.lit(1)).alias("n"))
+    fs = file_sets(lines, entries)
     ego_text = F.col("ego_id").cast("string")
 
-    file_rules = []
-    for kind in ("featnames", "feat", "edges"):
-        have = counts.where(F.col("kind") == kind).select(*GRAPH)
-        file_rules.append(egos.join(have, GRAPH, "left_anti").select(
-            *GRAPH, F.concat(ego_text, F.lit("." + kind)).alias("file_name"),
-            F.lit(0).cast("bigint").alias("line_no"), F.lit("missing_file").alias("rule")))
-    one = counts.where((F.col("kind") == "egofeat") & (F.col("n") == 1)).select(*GRAPH)
-    file_rules.append(egos.join(one, GRAPH, "left_anti").select(
-        *GRAPH, F.concat(ego_text, F.lit(".egofeat")).alias("file_name"),
-        F.lit(0).cast("bigint").alias("line_no"), F.lit("egofeat_lines").alias("rule")))
-
-    k = counts.where(F.col("kind") == "featnames").select(*GRAPH, F.col("n").alias("k"))
-    t = (el.join(egos, GRAPH, "left_semi")
-         .join(k, GRAPH, "left").withColumn("k", F.coalesce("k", F.lit(0)))
+    def file_rule(kind: str, rule: str, broken) -> Column:
+        return F.struct(F.concat(ego_text, F.lit("." + kind)).alias("file_name"),
+                        F.lit(0).cast("bigint").alias("line_no"), F.lit(rule).alias("rule"),
+                        broken.alias("broken"))
+
+    checks = F.array(
+        file_rule("featnames", "missing_file", F.col("n_featnames") == 0),
+        file_rule("feat", "missing_file", F.col("n_feat") == 0),
+        file_rule("edges", "missing_file", F.col("n_edges") == 0),
+        file_rule("egofeat", "egofeat_lines", F.col("n_egofeat") != 1),
+    )
+    file_rules = (fs.select(*GRAPH, F.inline(F.filter(checks, lambda r: r["broken"])))
+                  .select(*GRAPH, "file_name", "line_no", "rule"))
+
+    k = fs.select(*GRAPH, F.col("n_featnames").alias("k"))
+    t = (ego_lines(lines).join(k, GRAPH)
          .withColumn("_t", tokens(F.col("line")))
          .withColumn("_first", to_long(F.col("_t")[0])))
     earlier = Window.partitionBy(*GRAPH, "kind", "_first").orderBy("line_no")
@@ -159,24 +175,33 @@ def validate_ego_files(lines: DataFrame, entries: DataFrame | None = None) -> Da
     )
     line_rules = (t.select(*GRAPH, "file_name", "line_no", rule.alias("rule"))
                   .where(F.col("rule").isNotNull()))
-    out = line_rules
-    for r in file_rules:
-        out = out.unionByName(r)
-    return out.select("dataset", "ego_id", "file_name", "line_no", "rule")
+    return line_rules.unionByName(file_rules).select("dataset", "ego_id", "file_name", "line_no", "rule")
 
 
 def accepted_egos(lines: DataFrame, violations: DataFrame, entries: DataFrame | None = None) -> DataFrame:
     """File sets with no violation."""
-    return discover_egos(lines, entries).join(violations.select(*GRAPH).distinct(), GRAPH, "left_anti")
+    return file_sets(lines, entries).select(*GRAPH).join(violations.select(*GRAPH).distinct(), GRAPH, "left_anti")
+
+
+def accepted_lines(lines: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The ego-file lines of accepted file sets only."""
+    keyed = lines.withColumn("_ego", to_long(base_name(F.col("file_name"))))
+    ok = accepted.select(F.col("dataset"), F.col("ego_id").alias("_ego"))
+    return keyed.join(ok, ["dataset", "_ego"], "left_semi").drop("_ego")
 
 
 def load_ego_vertices(lines: DataFrame, accepted: DataFrame) -> DataFrame:
-    """``(dataset, ego_id, vertex_id, attrs)``: the ego and its feat vertices."""
-    d = dictionaries(lines).join(accepted, GRAPH, "left_semi")
-    ego = parse_ego_features(lines, d).join(accepted, GRAPH, "left_semi").select(
-        *GRAPH, F.col("ego_id").alias("vertex_id"), "attrs")
-    feat = parse_node_features(lines, d).join(accepted, GRAPH, "left_semi").select(
-        *GRAPH, "vertex_id", "attrs")
+    """``(dataset, ego_id, vertex_id, attrs)``: the ego and its feat vertices.
+
+    Accepted file sets have exactly one well-formed egofeat line and only
+    well-formed feat lines, so the lines are restricted to them once and
+    decoded without further counting.
+    """
+    ok = accepted_lines(lines, accepted)
+    d = dictionaries(ok)
+    ego = _with_dictionary(ego_lines(ok, "egofeat").withColumn("_t", tokens(F.col("line"))), d).select(
+        *GRAPH, F.col("ego_id").alias("vertex_id"), _decode(F.col("names"), F.col("_t"), 0).alias("attrs"))
+    feat = parse_node_features(ok, d).select(*GRAPH, "vertex_id", "attrs")
     return ego.unionByName(feat)
 
 
@@ -188,7 +213,7 @@ def ego_star_edges(vertices: DataFrame) -> DataFrame:
 
 def load_ego_edges(lines: DataFrame, accepted: DataFrame, vertices: DataFrame) -> DataFrame:
     """``(dataset, ego_id, src, dst)``: file edges plus ego edges; reversed too in 'mutual'."""
-    file_edges = parse_edge_lines(lines).join(accepted, GRAPH, "left_semi").select(*GRAPH, "src", "dst")
+    file_edges = parse_edge_lines(accepted_lines(lines, accepted)).select(*GRAPH, "src", "dst")
     bag = file_edges.unionByName(ego_star_edges(vertices))
     both = F.array(
         F.struct(F.col("src").alias("src"), F.col("dst").alias("dst")),

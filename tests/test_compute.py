@@ -61,3 +61,22 @@ def test_size_guard_fails_clearly(spark):
     with pytest.raises(Exception, match="above the per-worker limit"):
         compute.map_subgraphs(nb.map_of_empty_attrs(g.members), g.star, cj.describe_neighborhood,
                               cj.DESCRIBE_SCHEMA, max_edges=3).collect()
+
+
+def test_map_subgraphs_across_arrow_batches(spark):
+    # Neighborhood sizes chosen to straddle Arrow batch boundaries of 7 rows.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        star_rows = [(c, d) for c in range(1, 8) for d in range(c * 3)]
+        star = spark.createDataFrame(star_rows, "center bigint, dst bigint")
+        from halo.operators import neighborhoods as nb
+
+        members = nb.map_of_empty_attrs(nb.closed_neighborhoods(star))
+        got = rows_of(compute.map_subgraphs(members, star, cj.describe_neighborhood, cj.DESCRIBE_SCHEMA))
+        want = []
+        for c in range(1, 8):
+            dsts = list(range(c * 3))
+            want.append((c, len(set(dsts) | {c}), len(dsts), sum(1 for d in dsts if d == c), max(dsts)))
+        assert got == sorted(want, key=repr)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
