@@ -7,7 +7,9 @@ Triangles are listed with degree ordering: each edge points from the endpoint
 of lower ``(degree, id)`` to the higher one, and a triangle is found once, at
 its lowest vertex, as two out-edges closed by a third.  Every vertex has at
 most ``sqrt(2m)`` out-edges under this order, so a hub of any degree yields
-no quadratic pair set and the total work is ``O(m^1.5)``.
+no quadratic pair set and the total work is ``O(m^1.5)``; a vertex whose
+out-edges are still many has its wedges spread over several tasks (see
+:mod:`halo.operators.pairs`).
 
 Weak ties of a vertex are the pairs of its neighbors that are not linked:
 ``d(d-1)/2`` minus the triangles through it, so non-adjacent pairs are never
@@ -21,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halo.operators.pairs import pairs_within_groups
+
 
 def _k(keys):
     return list(keys or [])
@@ -64,10 +68,9 @@ def list_triangles(simple: DataFrame, keys: Sequence[str] | None = None,
     """``(keys..., a, b, c)``: every triangle once, ``a`` its lowest-ranked vertex."""
     ks = _k(keys)
     o = oriented if oriented is not None else oriented_edges(simple, ks)
-    left = o.select(*ks, "a", F.col("b").alias("b"), F.col("deg_b").alias("db"))
-    right = o.select(*ks, "a", F.col("b").alias("c"), F.col("deg_b").alias("dc"))
-    wedges = left.join(right, on=ks + ["a"]).where(
-        (F.col("db") < F.col("dc")) | ((F.col("db") == F.col("dc")) & (F.col("b") < F.col("c"))))
+    wedges = pairs_within_groups(
+        o.select(*ks, "a", "b", "deg_b"), ks + ["a"], {"b": "b", "deg_b": "db"}, {"b": "c", "deg_b": "dc"},
+        lambda: (F.col("db") < F.col("dc")) | ((F.col("db") == F.col("dc")) & (F.col("b") < F.col("c"))))
     closing = o.select(*ks, F.col("a").alias("b"), F.col("b").alias("c"))
     return wedges.join(closing, on=ks + ["b", "c"], how="left_semi").select(*ks, "a", "b", "c")
 

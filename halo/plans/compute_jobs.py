@@ -95,3 +95,33 @@ e AS (SELECT center, count(*) AS n FROM star GROUP BY center)
 SELECT count(*)::BIGINT AS neighborhoods, coalesce(sum(m.n), 0)::BIGINT AS total_members,
        coalesce(sum(e.n), 0)::BIGINT AS total_edges, coalesce(max(m.n), 0)::BIGINT AS max_members
 FROM m JOIN e USING (center)"""
+
+
+def profile_neighborhood(center: int, edges: pd.DataFrame, vertices: dict) -> dict:
+    """Example function over real attributes: members that have any, and distinct attributes."""
+    return {
+        "member_count": len(vertices),
+        "attributed_members": sum(1 for attrs in vertices.values() if attrs),
+        "distinct_attributes": len({a for attrs in vertices.values() for a in attrs}),
+    }
+
+
+PROFILE_SCHEMA = "center long, member_count long, attributed_members long, distinct_attributes long"
+
+
+def attributed_map_subgraphs(spark: SparkSession, base: str) -> DataFrame:
+    """Run a per-neighborhood function on the members' real attribute sets."""
+    from halo.operators import neighborhoods as nb
+
+    g = account_graph(spark, base)
+    members = nb.member_attribute_maps(g.members, g.vertices)
+    return compute.map_subgraphs(members, g.star, profile_neighborhood, PROFILE_SCHEMA)
+
+
+ATTRIBUTED_MAP_SQL = "WITH " + ACCOUNT_GRAPH_SQL + """,
+ma AS (SELECT m.center, m.member, coalesce(v.attrs, []::VARCHAR[]) AS attrs
+       FROM members m LEFT JOIN vertices v ON v.id = m.member),
+da AS (SELECT center, count(DISTINCT a) AS n FROM (SELECT center, unnest(attrs) AS a FROM ma) GROUP BY center)
+SELECT ma.center, count(*)::BIGINT AS member_count, count(*) FILTER (WHERE len(attrs) > 0)::BIGINT AS attributed_members,
+       coalesce(any_value(da.n), 0)::BIGINT AS distinct_attributes
+FROM ma LEFT JOIN da USING (center) GROUP BY ma.center"""

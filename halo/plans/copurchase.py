@@ -17,6 +17,7 @@ from halo.operators import neighborhoods as nb
 from halo.operators import triangles as tri
 from halo.operators.batching import capacity_batches
 from halo.operators.graph import CenteredGraph
+from halo.operators.pairs import pairs_within_groups
 from halo.plans.batch_plans import neighborhood_table
 from halo.sources.tables import read_table, simple_undirected_edges, symmetrize
 
@@ -38,9 +39,9 @@ def copurchase_pairs(lineitem: DataFrame) -> DataFrame:
     items = (lineitem.where(F.col("l_quantity") <= MAX_QUANTITY)
              .select(F.col("l_orderkey").alias("o"), F.col("l_partkey").cast("bigint").alias("p"))
              .distinct())
-    a = items.withColumnRenamed("p", "src")
-    b = items.withColumnRenamed("p", "dst")
-    return a.join(b, "o").where(F.col("src") < F.col("dst")).select("src", "dst")
+    # An order with very many parts is split over several tasks.
+    return pairs_within_groups(items, ["o"], {"p": "src"}, {"p": "dst"},
+                               lambda: F.col("src") < F.col("dst")).select("src", "dst")
 
 
 def copurchase_graph(spark: SparkSession, base: str) -> CenteredGraph:

@@ -52,14 +52,14 @@ def load_ego_tables(lines: DataFrame, out_dir: str | None = None) -> EgoTables:
     """
     violations = ef.validate_ego_files(lines)
     if out_dir:
-        violations = ef.write_keyed(violations, f"{out_dir}/violations")
+        violations = ef.write_keyed(violations, f"{out_dir}/violations", ["file_name", "line_no", "rule"])
     accepted = ef.accepted_egos(lines, violations)
     vertices = ef.load_ego_vertices(lines, accepted)
     if out_dir:
-        vertices = ef.write_keyed(vertices, f"{out_dir}/vertices")
+        vertices = ef.write_keyed(vertices, f"{out_dir}/vertices", ["vertex_id"])
     edges = ef.load_ego_edges(lines, accepted, vertices)
     if out_dir:
-        edges = ef.write_keyed(edges, f"{out_dir}/edges")
+        edges = ef.write_keyed(edges, f"{out_dir}/edges", ["src", "dst"])
     return EgoTables(violations, accepted, vertices, edges)
 
 
@@ -75,7 +75,8 @@ def discover_egos(spark: SparkSession, base: str) -> DataFrame:
 
 def validate_ego_files(spark: SparkSession, base: str) -> DataFrame:
     """Every violation of every file set, written as a table."""
-    return ef.write_keyed(ef.validate_ego_files(lines_table(spark, base)), fresh_path(spark, "violations"))
+    return ef.write_keyed(ef.validate_ego_files(lines_table(spark, base)), fresh_path(spark, "violations"),
+                          ["file_name", "line_no", "rule"])
 
 
 def parse_edge_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -322,3 +323,24 @@ per AS (SELECT dataset, ego_id, count(*) AS n, max(batch_id) + 1 AS b FROM batch
 SELECT a.dataset, a.ego_id, coalesce(per.n, 0)::BIGINT AS neighborhood_count,
        coalesce(per.b, 0)::BIGINT AS batch_count
 FROM accepted a LEFT JOIN per USING (dataset, ego_id)"""
+
+
+def ego_center_weak_ties(spark: SparkSession, base: str) -> DataFrame:
+    """Degree and weak ties of every center of every accepted file set."""
+    t = _tables(spark, base)
+    g = t.graph()
+    centers = g.centers.select(*GRAPH, F.col("id").alias("vertex_id"))
+    return (tri.weak_ties(centers, simple_undirected_edges(t.edges, GRAPH), GRAPH)
+            .withColumnRenamed("vertex_id", "center"))
+
+
+EGO_CENTER_WEAK_TIES_SQL = "WITH " + EGO_SQL + """,
+ends AS (SELECT dataset, ego_id, u AS x FROM simple UNION ALL SELECT dataset, ego_id, v FROM simple),
+deg AS (SELECT dataset, ego_id, x AS vertex_id, count(*) AS d FROM ends GROUP BY ALL),
+tv AS (SELECT dataset, ego_id, vertex_id, count(*) AS n FROM (
+         SELECT dataset, ego_id, a AS vertex_id FROM tri UNION ALL SELECT dataset, ego_id, b FROM tri
+         UNION ALL SELECT dataset, ego_id, c FROM tri) GROUP BY ALL)
+SELECT c.dataset, c.ego_id, c.vertex_id AS center, coalesce(d, 0)::BIGINT AS degree,
+       (coalesce(d, 0) * (coalesce(d, 0) - 1) // 2 - coalesce(n, 0))::BIGINT AS weak_ties
+FROM (SELECT DISTINCT dataset, ego_id, vertex_id FROM centers) c
+LEFT JOIN deg USING (dataset, ego_id, vertex_id) LEFT JOIN tv USING (dataset, ego_id, vertex_id)"""

@@ -223,9 +223,16 @@ def load_ego_edges(lines: DataFrame, accepted: DataFrame, vertices: DataFrame) -
     return bag.select(*GRAPH, F.inline(F.when(F.col("dataset") == "mutual", both).otherwise(one)))
 
 
-def write_keyed(df: DataFrame, path: str) -> DataFrame:
-    """Write a table keyed by folder and ego, clustered so one ego's rows sit together."""
-    (df.repartition("dataset", "ego_id").sortWithinPartitions("dataset", "ego_id")
+def write_keyed(df: DataFrame, path: str, order: list[str] | None = None) -> DataFrame:
+    """Write a table keyed by folder and ego, in ``(dataset, ego_id, order...)`` order.
+
+    Range partitioning on the key plus row columns keeps one ego's rows
+    together and sorted while splitting a very large ego over several files,
+    so no single task writes a hot ego alone.
+    """
+    cols = GRAPH + [c for c in (order or df.columns) if c not in GRAPH]
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
      .write.mode("overwrite").partitionBy("dataset").parquet(path))
     return df.sparkSession.read.parquet(path).select(*df.columns)
 

@@ -14,6 +14,7 @@ CASES = [
     (cj.udf_center_selection, cj.UDF_CENTERS_SQL),
     (cj.map_subgraphs, cj.MAP_SUBGRAPHS_SQL),
     (cj.fold_subgraphs, cj.FOLD_SUBGRAPHS_SQL),
+    (cj.attributed_map_subgraphs, cj.ATTRIBUTED_MAP_SQL),
 ]
 
 
