@@ -21,19 +21,29 @@ DEFAULT_HOT_ROWS = 20_000
 
 
 def pairs_within_groups(df: DataFrame, keys: Sequence[str], left: dict[str, str], right: dict[str, str],
-                        condition: Callable[[], Column], hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                        condition: Callable[[], Column], hot_rows: int = DEFAULT_HOT_ROWS,
+                        size_bound: str | None = None) -> DataFrame:
     """Join ``df`` with itself on ``keys`` and keep the pairs passing ``condition``.
 
     ``left`` and ``right`` map each value column to its name on that side;
     ``condition()`` is built over the renamed columns (for example
     ``F.col("p") < F.col("q")``).  Returns ``keys`` plus both sides' columns.
+
+    ``size_bound`` names a column that already holds an upper bound of the
+    group's row count, equal on all rows of a group (such as a vertex
+    degree); the bucket count then comes from it and no group sizes are
+    aggregated.
     """
     ks = list(keys)
-    sizes = df.groupBy(*ks).agg(F.count(F.lit(1)).alias("_n"))
-    hot = sizes.where(F.col("_n") > hot_rows).select(
-        *ks, F.ceil(F.col("_n") / F.lit(hot_rows)).cast("int").alias("_buckets"))
-    tagged = df.join(F.broadcast(hot), ks, "left").withColumn(
-        "_buckets", F.coalesce(F.col("_buckets"), F.lit(1)))
+    if size_bound:
+        tagged = df.withColumn(
+            "_buckets", F.greatest(F.lit(1), F.ceil(F.col(size_bound) / F.lit(hot_rows)).cast("int")))
+    else:
+        sizes = df.groupBy(*ks).agg(F.count(F.lit(1)).alias("_n"))
+        hot = sizes.where(F.col("_n") > hot_rows).select(
+            *ks, F.ceil(F.col("_n") / F.lit(hot_rows)).cast("int").alias("_buckets"))
+        tagged = df.join(F.broadcast(hot), ks, "left").withColumn(
+            "_buckets", F.coalesce(F.col("_buckets"), F.lit(1)))
     first_value = F.col(next(iter(left)))
     lhs = tagged.select(*ks, *[F.col(c).alias(n) for c, n in left.items()],
                         F.pmod(F.xxhash64(first_value), F.col("_buckets")).cast("int").alias("_salt"))

@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halo.operators.pairs import pairs_within_groups
 from halo.operators.triangles import degrees, oriented_edges
 
 
 def induced_oriented(members: DataFrame, simple: DataFrame, oriented: DataFrame | None = None) -> DataFrame:
-    """``(center, a, b, deg_b)``: oriented edges with both ends among a center's members.
+    """``(center, a, b, deg_a, deg_b)``: oriented edges with both ends among a center's members.
 
     Each member ``a`` is joined only with its out-edges under degree order,
     so a hub member contributes its few out-edges, not its whole degree.
@@ -24,7 +25,8 @@ def induced_oriented(members: DataFrame, simple: DataFrame, oriented: DataFrame
     o = oriented if oriented is not None else oriented_edges(simple)
     m = members.select("center", F.col("member").alias("a"))
     ends = members.select("center", F.col("member").alias("b"))
-    return m.join(o, "a").join(ends, ["center", "b"], "left_semi").select("center", "a", "b", "deg_b")
+    return (m.join(o, "a").join(ends, ["center", "b"], "left_semi")
+            .select("center", "a", "b", "deg_a", "deg_b"))
 
 
 def induced_edges(members: DataFrame, simple: DataFrame) -> DataFrame:
@@ -41,10 +43,10 @@ def neighborhood_triangles(members: DataFrame, simple: DataFrame) -> DataFrame:
     edges between two other members, since the center is linked to all.
     """
     io = induced_oriented(members, simple)
-    left = io.select("center", "a", "b", F.col("deg_b").alias("db"))
-    right = io.select("center", "a", F.col("b").alias("c"), F.col("deg_b").alias("dc"))
-    wedges = left.join(right, ["center", "a"]).where(
-        (F.col("db") < F.col("dc")) | ((F.col("db") == F.col("dc")) & (F.col("b") < F.col("c"))))
+    wedges = pairs_within_groups(
+        io, ["center", "a"], {"b": "b", "deg_b": "db"}, {"b": "c", "deg_b": "dc"},
+        lambda: (F.col("db") < F.col("dc")) | ((F.col("db") == F.col("dc")) & (F.col("b") < F.col("c"))),
+        size_bound="deg_a")
     closing = io.select("center", F.col("a").alias("b"), F.col("b").alias("c"))
     tri = (wedges.join(closing, ["center", "b", "c"], "left_semi")
            .groupBy("center").agg(F.count(F.lit(1)).alias("triangles")))

@@ -48,7 +48,7 @@ def degrees(simple: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
 
 def oriented_edges(simple: DataFrame, keys: Sequence[str] | None = None,
                    deg: DataFrame | None = None) -> DataFrame:
-    """``(keys..., a, b, deg_b)``: each edge from its lower to its higher ``(degree, id)``."""
+    """``(keys..., a, b, deg_a, deg_b)``: each edge from its lower to its higher ``(degree, id)``."""
     ks = _k(keys)
     deg = deg if deg is not None else degrees(simple, ks)
     du = deg.select(*ks, F.col("vertex_id").alias("u"), F.col("degree").alias("du"))
@@ -59,6 +59,7 @@ def oriented_edges(simple: DataFrame, keys: Sequence[str] | None = None,
         *ks,
         F.when(u_first, F.col("u")).otherwise(F.col("v")).alias("a"),
         F.when(u_first, F.col("v")).otherwise(F.col("u")).alias("b"),
+        F.when(u_first, F.col("du")).otherwise(F.col("dv")).alias("deg_a"),
         F.when(u_first, F.col("dv")).otherwise(F.col("du")).alias("deg_b"),
     )
 
@@ -68,9 +69,12 @@ def list_triangles(simple: DataFrame, keys: Sequence[str] | None = None,
     """``(keys..., a, b, c)``: every triangle once, ``a`` its lowest-ranked vertex."""
     ks = _k(keys)
     o = oriented if oriented is not None else oriented_edges(simple, ks)
+    # A vertex's degree bounds its out-edges, so it sizes the salting directly.
     wedges = pairs_within_groups(
-        o.select(*ks, "a", "b", "deg_b"), ks + ["a"], {"b": "b", "deg_b": "db"}, {"b": "c", "deg_b": "dc"},
-        lambda: (F.col("db") < F.col("dc")) | ((F.col("db") == F.col("dc")) & (F.col("b") < F.col("c"))))
+        o.select(*ks, "a", "b", "deg_a", "deg_b"), ks + ["a"], {"b": "b", "deg_b": "db"},
+        {"b": "c", "deg_b": "dc"},
+        lambda: (F.col("db") < F.col("dc")) | ((F.col("db") == F.col("dc")) & (F.col("b") < F.col("c"))),
+        size_bound="deg_a")
     closing = o.select(*ks, F.col("a").alias("b"), F.col("b").alias("c"))
     return wedges.join(closing, on=ks + ["b", "c"], how="left_semi").select(*ks, "a", "b", "c")
 

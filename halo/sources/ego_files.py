@@ -224,16 +224,14 @@ def load_ego_edges(lines: DataFrame, accepted: DataFrame, vertices: DataFrame) -
 
 
 def write_keyed(df: DataFrame, path: str, order: list[str] | None = None) -> DataFrame:
-    """Write a table keyed by folder and ego, in ``(dataset, ego_id, order...)`` order.
+    """Write a table keyed by folder and ego: one folder per dataset, rows
+    sorted by ``(ego_id, order...)`` inside every file.
 
-    Range partitioning on the key plus row columns keeps one ego's rows
-    together and sorted while splitting a very large ego over several files,
-    so no single task writes a hot ego alone.
+    Sorting within the existing partitions adds no shuffle and never sends a
+    large ego to one task; the sort lets readers skip row groups by ego.
     """
     cols = GRAPH + [c for c in (order or df.columns) if c not in GRAPH]
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
-     .write.mode("overwrite").partitionBy("dataset").parquet(path))
+    df.sortWithinPartitions(*cols).write.mode("overwrite").partitionBy("dataset").parquet(path)
     return df.sparkSession.read.parquet(path).select(*df.columns)
 
 

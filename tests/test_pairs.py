@@ -23,3 +23,13 @@ def test_hot_groups_give_every_pair_once(spark):
         got = pairs_within_groups(df, ["g"], {"v": "a"}, {"v": "b"}, lambda: F.col("a") < F.col("b"),
                                   hot_rows=hot)
         assert rows_of(got.select("g", "a", "b")) == sorted(want, key=repr)
+
+
+def test_size_bound_column(spark):
+    rows = [(0, v, 300) for v in range(300)] + [(1, v, 5) for v in range(5)]
+    df = spark.createDataFrame(rows, "g bigint, v bigint, n bigint")
+    want = sorted(((g, a, b) for g in (0, 1) for a in range(300 if g == 0 else 5)
+                   for b in range(300 if g == 0 else 5) if a < b), key=repr)
+    got = pairs_within_groups(df, ["g"], {"v": "a"}, {"v": "b"}, lambda: F.col("a") < F.col("b"),
+                              hot_rows=16, size_bound="n")
+    assert rows_of(got.select("g", "a", "b")) == want
