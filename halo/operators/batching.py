@@ -217,7 +217,7 @@ def capacity_batches(df: DataFrame, order: Sequence[Column | str], weight: str =
     return out.drop("_blk", "_idx")
 
 
-def next_fit_reference(weights: Sequence[int], capacity: int = DEFAULT_CAPACITY) -> list[int]:
+def next_fit_sequential(weights: Sequence[int], capacity: int = DEFAULT_CAPACITY) -> list[int]:
     """Sequential next-fit on a small list, for checks."""
     ids, fill, count = [], capacity + 1, 0
     for w in weights:

@@ -1,0 +1,18 @@
+"""Joins whose broadcast side is checked before it is broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
+
+    The count is an action on ``df``, which should be a small aggregate.
+    Beyond the limit the hint is left off and the planner shuffles both
+    sides (adaptive execution still splits skewed partitions).
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df

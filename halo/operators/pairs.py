@@ -6,8 +6,9 @@ one task produce all of them.  Here groups above ``hot_rows`` rows are
 salted: each left row of such a group goes to one of ``ceil(d / hot_rows)``
 buckets (by a hash of its value) and the right rows are copied to every
 bucket, so each pair is still produced exactly once while the group's work
-is spread over that many tasks.  Only hot groups are salted; the list of hot
-keys has at most ``rows / hot_rows`` entries, which bounds its broadcast.
+is spread over that many tasks.  Only hot groups are salted.  The list of
+hot keys has at most ``rows / hot_rows`` entries; it is broadcast only after
+a count shows it small, and joined by a shuffle otherwise.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halo.operators.joins import broadcast_if_small
+
 DEFAULT_HOT_ROWS = 20_000
 
 
@@ -42,7 +45,7 @@ def pairs_within_groups(df: DataFrame, keys: Sequence[str], left: dict[str, str]
         sizes = df.groupBy(*ks).agg(F.count(F.lit(1)).alias("_n"))
         hot = sizes.where(F.col("_n") > hot_rows).select(
             *ks, F.ceil(F.col("_n") / F.lit(hot_rows)).cast("int").alias("_buckets"))
-        tagged = df.join(F.broadcast(hot), ks, "left").withColumn(
+        tagged = df.join(broadcast_if_small(hot), ks, "left").withColumn(
             "_buckets", F.coalesce(F.col("_buckets"), F.lit(1)))
     first_value = F.col(next(iter(left)))
     lhs = tagged.select(*ks, *[F.col(c).alias(n) for c, n in left.items()],

@@ -6,9 +6,10 @@ import random
 
 import pytest
 
-from halo.operators.batching import capacity_batches, next_fit_reference
+from halo.operators.batching import capacity_batches, next_fit_sequential
 from halo.operators.ordering import number_rows, signatures
-from tests.conftest import rows_of
+from halo.plans import batch_plans as bp
+from tests.conftest import assert_matches_sql, rows_of, sf
 
 F3_CASES = [
     ([], []),
@@ -22,7 +23,7 @@ F3_CASES = [
 
 @pytest.mark.parametrize("weights,expected", F3_CASES)
 def test_small_cases(spark, weights, expected):
-    assert next_fit_reference(weights) == expected
+    assert next_fit_sequential(weights) == expected
     df = spark.createDataFrame([(i, w) for i, w in enumerate(weights)], "pos bigint, weight bigint")
     for blocks in (1, 2, 3):
         out = capacity_batches(df, ["pos"], blocks=blocks).select("pos", "batch_id")
@@ -37,7 +38,7 @@ def test_random_lists_many_blocks_and_keys(spark):
         ws = [rng.choice([0, 1, 5, 30, 50, 60, 99, 100, 101, 250]) for _ in range(n)]
         for i, w in enumerate(ws):
             rows.append((key, i, w))
-        for i, b in enumerate(next_fit_reference(ws)):
+        for i, b in enumerate(next_fit_sequential(ws)):
             expected[(key, i)] = b
     df = spark.createDataFrame(rows, "g bigint, pos bigint, weight bigint")
     for blocks in (1, 7, 40):
@@ -67,10 +68,6 @@ def test_signatures_prefix_and_hub(spark):
     got = dict((r[0], r[1]) for r in rows_of(signatures(df)))
     assert got == {1: (1, 2, 3, 4), 2: (2, 9), 3: (3,)}
 
-
-from halo.plans import batch_plans as bp  # noqa: E402
-from tests.conftest import assert_matches_sql, sf  # noqa: E402
-
 PLAN_CASES = [
     (bp.account_batch_plan, bp.BATCH_PLAN_SQL),
     (bp.account_batch_count, bp.BATCH_COUNT_SQL),
