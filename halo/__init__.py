@@ -9,3 +9,21 @@ DataFrames; Spark plans and runs the work.
 """
 
 __all__ = ["sources", "functions", "operators", "plans", "streaming"]
+
+
+def _pickle_by_value() -> None:
+    """Send the library's functions to Python workers by value.
+
+    Python UDFs defined here then work even when the workers cannot import
+    this package (for example when it is on the caller's path only).
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_pickle_by_value()
