@@ -124,11 +124,10 @@ def single_vertex_weak_ties(simple: DataFrame, vertex_id: int) -> DataFrame:
             .select(F.when(F.col("u") == vertex_id, F.col("v")).otherwise(F.col("u")).alias("x")))
     among = (simple.join(nbrs.withColumnRenamed("x", "u"), "u", "left_semi")
              .join(nbrs.withColumnRenamed("x", "v"), "v", "left_semi"))
-    d = nbrs.agg(F.count(F.lit(1)).alias("d"))
-    t = among.agg(F.count(F.lit(1)).alias("t"))
-    return d.crossJoin(t).select(
+    t = among.agg(F.count(F.lit(1))).scalar()
+    return nbrs.agg(F.count(F.lit(1)).alias("d")).select(
         F.lit(vertex_id).cast("bigint").alias("vertex_id"),
-        (F.col("d") * (F.col("d") - 1) / 2 - F.col("t")).cast("bigint").alias("weak_ties"))
+        (F.col("d") * (F.col("d") - 1) / 2 - t).cast("bigint").alias("weak_ties"))
 
 
 def approx_triangle_count(simple: DataFrame, colors: int = 2, rounds: int = 2,

@@ -101,8 +101,8 @@ WHERE vertex_id NOT IN (SELECT account_id FROM accounts) GROUP BY vertex_id"""
 def account_flags_validation(spark: SparkSession, base: str) -> DataFrame:
     """Survey rows breaking the feature-vector rules, counted by rule."""
     flags = read_table(spark, base, "account_flags").select("account_id", "surveyed_at", "flags")
-    width = read_table(spark, base, "flag_names").agg(F.count(F.lit(1)).alias("_w"))
-    f = flags.crossJoin(F.broadcast(width))
+    width = read_table(spark, base, "flag_names").agg(F.count(F.lit(1))).scalar()
+    f = flags.withColumn("_w", width)
     present = F.col("flags").isNotNull()
     parts = [
         _count(f.where(~present), "null_flags"),
@@ -136,16 +136,14 @@ SELECT rule, n::BIGINT AS row_count FROM r"""
 def decode_account_flags(spark: SparkSession, base: str) -> DataFrame:
     """Each well-formed survey row as its set of attribute names.
 
-    The dictionary is one row holding the names in index order; it is fixed
-    by the survey's design, so broadcasting it is bounded.
+    The dictionary is one value, the names in index order, computed once as
+    a scalar subquery; its size is fixed by the survey's design.
     """
     flags = read_table(spark, base, "account_flags").select("account_id", "surveyed_at", "flags")
     names = read_table(spark, base, "flag_names").agg(
-        F.count(F.lit(1)).alias("_w"),
-        F.transform(F.sort_array(F.collect_list(F.struct("flag_idx", "name"))), lambda s: s["name"])
-        .alias("_names"))
-    return (flags.crossJoin(F.broadcast(names))
-            .where(F.col("flags").isNotNull() & (F.size("flags") == F.col("_w")))
+        F.transform(F.sort_array(F.collect_list(F.struct("flag_idx", "name"))), lambda s: s["name"])).scalar()
+    return (flags.withColumn("_names", names)
+            .where(F.col("flags").isNotNull() & (F.size("flags") == F.size("_names")))
             .select("account_id", "surveyed_at", decode_flags(F.col("_names"), F.col("flags")).alias("attrs")))
 
 

@@ -129,10 +129,9 @@ def copurchase_weak_ties_total(spark: SparkSession, base: str) -> DataFrame:
     """
     simple = simple_undirected_edges(copurchase_graph(spark, base).edges)
     deg = tri.degrees(simple)
-    pairs = deg.agg(F.coalesce(F.sum(F.col("degree") * (F.col("degree") - 1) / 2), F.lit(0))
-                    .cast("bigint").alias("p"))
-    t = tri.triangle_count(simple)
-    return pairs.crossJoin(t).select((F.col("p") - 3 * F.col("triangle_count")).alias("weak_ties_total"))
+    pairs = deg.agg(F.coalesce(F.sum(F.col("degree") * (F.col("degree") - 1) / 2), F.lit(0)).cast("bigint"))
+    t = tri.triangle_count(simple).select("triangle_count")
+    return pairs.select((F.col(pairs.columns[0]) - 3 * t.scalar()).alias("weak_ties_total"))
 
 
 COPURCHASE_WEAK_TIES_SQL = "WITH " + COPURCHASE_SQL + """,
@@ -159,23 +158,26 @@ def render_ego_lines(g: CenteredGraph, pairs: DataFrame, egos) -> DataFrame:
     from halo.operators.ordering import number_rows
 
     spark = g.vertices.sparkSession
-    ego_ids = spark.createDataFrame([(int(e),) for e in egos], "ego bigint")
+    ego_list = [int(e) for e in egos]
+    ego_ids = spark.createDataFrame([(e,) for e in ego_list], "ego bigint")
     vocab = g.vertices.select(F.explode("attrs").alias("name")).distinct()
     numbered = number_rows(vocab, ["name"]).select("name", (F.col("pos") - 1).alias("idx"))
+    # The dictionary in index order, computed once as a scalar subquery.
     names = numbered.agg(F.transform(F.sort_array(F.collect_list(F.struct("idx", "name"))),
-                                     lambda s: s["name"]).alias("_names"))
+                                     lambda s: s["name"])).scalar()
 
     def flags(attrs):
         return F.array_join(F.transform("_names", lambda n: F.when(F.array_contains(attrs, n), "1")
                                         .otherwise("0")), " ")
 
     ego_name = F.col("ego").cast("string")
-    featnames = ego_ids.crossJoin(numbered).select(
+    every_ego = F.array(*[F.lit(e).cast("bigint") for e in ego_list])
+    featnames = numbered.select(F.explode(every_ego).alias("ego"), "idx", "name").select(
         F.concat(ego_name, F.lit(".featnames")).alias("file_name"), (F.col("idx") + 1).alias("line_no"),
         F.concat(F.col("idx").cast("string"), F.lit(" "), F.col("name")).alias("line"))
     ego_attrs = (ego_ids.join(g.vertices, ego_ids.ego == g.vertices.id, "left")
                  .select("ego", F.coalesce("attrs", F.array().cast("array<string>")).alias("attrs")))
-    egofeat = ego_attrs.crossJoin(F.broadcast(names)).select(
+    egofeat = ego_attrs.withColumn("_names", names).select(
         F.concat(ego_name, F.lit(".egofeat")).alias("file_name"), F.lit(1).cast("bigint").alias("line_no"),
         flags(F.col("attrs")).alias("line"))
     nbrs = (g.edges.join(ego_ids, g.edges.src == ego_ids.ego, "left_semi")
@@ -183,7 +185,7 @@ def render_ego_lines(g: CenteredGraph, pairs: DataFrame, egos) -> DataFrame:
             .select(F.col("src").alias("ego"), F.col("dst").alias("v")).distinct())
     nbr_attrs = (nbrs.join(g.vertices, nbrs.v == g.vertices.id, "left")
                  .select("ego", "v", F.coalesce("attrs", F.array().cast("array<string>")).alias("attrs")))
-    feat = nbr_attrs.crossJoin(F.broadcast(names)).select(
+    feat = nbr_attrs.withColumn("_names", names).select(
         F.concat(ego_name, F.lit(".feat")).alias("file_name"), F.col("v").alias("line_no"),
         F.concat(F.col("v").cast("string"), F.lit(" "), flags(F.col("attrs"))).alias("line"))
     left = nbrs.select("ego", F.col("v").alias("src"))
