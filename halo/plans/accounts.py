@@ -13,7 +13,6 @@ registered under their names; the tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from halo.functions.attributes import hometown_81
 from halo.operators import neighborhoods as nb

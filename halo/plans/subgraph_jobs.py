@@ -10,7 +10,6 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from halo.operators import subgraphs as sg
 from halo.plans.accounts import ACCOUNT_GRAPH_SQL, account_graph
