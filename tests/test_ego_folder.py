@@ -138,3 +138,22 @@ def test_strict_edge_reader(spark, tmp_path):
     with pytest.raises(Exception, match="not an edge line"):
         read_edge_list(spark, str(bad)).collect()
     assert rows_of(read_edge_list(spark, str(bad), strict=False)) == [(1, 2)]
+
+
+def test_line_numbers_exact_across_splits(spark, tmp_path):
+    folder = tmp_path / "mutual"
+    folder.mkdir()
+    lines = [f"{i} {i + 1}" for i in range(5000)]
+    (folder / "7.edges").write_text("".join(x + "\n" for x in lines))
+    (folder / "8.edges").write_text("1 2\n3 4\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        read, _ = ef.read_ego_folder(spark, str(folder), "mutual")
+        assert read.rdd.getNumPartitions() > 10
+        got = rows_of(read.where(F.col("file_name") == "7.edges").select("line_no", "line"))
+        assert got == sorted([(i + 1, x) for i, x in enumerate(lines)], key=repr)
+        assert rows_of(read.where(F.col("file_name") == "8.edges").select("line_no", "line")) == [
+            (1, "1 2"), (2, "3 4")]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
