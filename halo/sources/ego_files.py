@@ -159,9 +159,6 @@ def validate_ego_files(lines: DataFrame, entries: DataFrame | None = None) -> Da
     t = (ego_lines(lines).join(k, GRAPH)
          .withColumn("_t", tokens(F.col("line")))
          .withColumn("_first", to_long(F.col("_t")[0])))
-    earlier = Window.partitionBy(*GRAPH, "kind", "_first").orderBy("line_no")
-    repeated = (F.col("kind") == "feat") & F.col("_first").isNotNull() & (
-        (F.col("_first") == F.col("ego_id")) | (F.row_number().over(earlier) > 1))
     kind = F.col("kind")
     size = F.size("_t")
     rule = (
@@ -171,10 +168,17 @@ def validate_ego_files(lines: DataFrame, entries: DataFrame | None = None) -> Da
         .when((kind == "edges") & (size != 2), "arity")
         .when((kind == "feat") & (size != F.col("k") + 1), "width")
         .when((kind == "egofeat") & (size != F.col("k")), "width")
-        .when(repeated, "repeated_vertex")
     )
-    line_rules = (t.select(*GRAPH, "file_name", "line_no", rule.alias("rule"))
-                  .where(F.col("rule").isNotNull()))
+    # Only feat lines need the earlier-line window, so only they are sorted
+    # by vertex id; the edge lines, the bulk of the data, skip that sort.
+    earlier = Window.partitionBy(*GRAPH, "_first").orderBy("line_no")
+    repeated = F.col("_first").isNotNull() & (
+        (F.col("_first") == F.col("ego_id")) | (F.row_number().over(earlier) > 1))
+    feat_rule = F.coalesce(rule, F.when(repeated, "repeated_vertex"))
+    cols = [*GRAPH, "file_name", "line_no"]
+    feat_rules = t.where(kind == "feat").select(*cols, feat_rule.alias("rule"))
+    other_rules = t.where(kind != "feat").select(*cols, rule.alias("rule"))
+    line_rules = feat_rules.unionByName(other_rules).where(F.col("rule").isNotNull())
     return line_rules.unionByName(file_rules).select("dataset", "ego_id", "file_name", "line_no", "rule")
 
 
