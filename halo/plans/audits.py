@@ -45,7 +45,9 @@ def link_table_audit(spark: SparkSession, base: str) -> DataFrame:
                   F.min((F.col("src") < F.col("dst")).cast("int")).alias("bwd")))
     src_ok = ids.withColumnRenamed("_id", "src").withColumn("_s", F.lit(1))
     dst_ok = ids.withColumnRenamed("_id", "dst").withColumn("_d", F.lit(1))
-    dangling = (has_dst.select("src", "dst").join(src_ok, "src", "left").join(dst_ok, "dst", "left")
+    # Pair counts (shared with the repeated-pair rule) are joined instead of
+    # raw rows, so repeats do not travel through the two joins.
+    dangling = (repeated_pair.join(src_ok, "src", "left").join(dst_ok, "dst", "left")
                 .where(F.col("_s").isNull() | F.col("_d").isNull()))
     parts = [
         _count(links.where(F.col("dst").isNull()), "null_dst"),
@@ -53,7 +55,7 @@ def link_table_audit(spark: SparkSession, base: str) -> DataFrame:
         _count(repeated_row, "repeated_row", F.sum(F.col("count") - 1)),
         _count(repeated_pair, "repeated_pair", F.sum(F.col("count") - 1)),
         _count(pairs.where((F.col("fwd") == 1) & (F.col("bwd") == 0)), "reversed_pair"),
-        _count(dangling, "dangling_endpoint"),
+        _count(dangling, "dangling_endpoint", F.sum("count")),
     ]
     return _report(spark, LINK_RULES, parts)
 
