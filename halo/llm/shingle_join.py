@@ -46,9 +46,9 @@ class Rule:
         """Tokens to look up: a similar set of any size has one of them."""
         return n - -(-self.percent * n // 100) + 1
 
-    def short_prefix(self, n: int) -> int:
-        """Tokens that suffice against sets that are no smaller."""
-        return n - -(-2 * self.percent * n // (100 + self.percent)) + 1
+    def reach(self, n: Column, pos: Column) -> Column:
+        """Size of the largest similar set whose first shared token is this set's token at ``pos``."""
+        return F.floor(((n - pos) * (100 + self.percent) - n * self.percent) / self.percent)
 
     def sizes_fit(self, a: Column, b: Column) -> Column:
         return 100 * F.least(a, b) >= self.percent * F.greatest(a, b)
@@ -122,18 +122,16 @@ def describe_sets(docs: DataFrame, text: str, rule: Rule) -> DataFrame:
 
 
 def _shared_tokens(nodes: DataFrame, rule: Rule) -> DataFrame:
-    """``(token, node, n, short, near, near_n)``: prefix tokens that several nodes share.
+    """``(token, node, n, reach, near, near_n)``: prefix tokens that several nodes share.
 
     ``near`` is the node in which the token comes earliest: the one with the
     fewest rare tokens of its own, so the likeliest original of a family.
     """
-    n = F.col("n")
-    short = n - F.ceil(2 * rule.percent * n / (100 + rule.percent)) + 1
-    tokens = nodes.select("node", "n", short.alias("_short"), F.posexplode("prefix").alias("pos", "token"))
+    tokens = nodes.select("node", "n", F.posexplode("prefix").alias("pos", "token"))
     nearest = tokens.groupBy("token").agg(
         F.count(F.lit(1)).alias("_nodes"), F.min(F.struct("pos", "node", "n")).alias("_near")).where("_nodes > 1")
     return tokens.join(nearest, "token").select(
-        "token", "node", "n", (F.col("pos") <= F.col("_short")).alias("short"),
+        "token", "node", "n", rule.reach(F.col("n"), F.col("pos")).alias("reach"),
         F.col("_near.node").alias("near"), F.col("_near.n").alias("near_n"))
 
 
@@ -247,11 +245,11 @@ def similar_texts(docs: DataFrame, rule: Rule = Rule(), text: str = "text") -> D
     grouped = shared.join(groups.withColumnRenamed("id", "node"), "node", "left").withColumn(
         "grp", F.coalesce("component", "node"))
     apart = grouped.groupBy("token").agg(F.min("grp").alias("a"), F.max("grp").alias("b")).where("a < b").select("token")
-    open_lists = materialize(grouped.join(apart, "token", "left_semi").select("token", "node", "n", "short", "grp"))
+    open_lists = materialize(grouped.join(apart, "token", "left_semi").select("token", "node", "n", "reach", "grp"))
     held = open_lists.groupBy("token", "grp").agg(
-        F.min("n").alias("low"), F.max("n").alias("high"), F.max("short").alias("any_short"))
+        F.min("n").alias("low"), F.max("n").alias("high"), F.max("reach").alias("far"))
     fits = ((100 * F.col("high") >= rule.percent * F.col("n")) & (100 * F.col("n") >= rule.percent * F.col("low"))
-            & (F.col("short") | F.col("any_short")))
+            & (F.col("reach") >= F.col("low")) & (F.col("far") >= F.col("n")))
     # Either side can be the query; the lower group asks the higher one.
     across = (open_lists.withColumnRenamed("grp", "own").join(held, "token")
               .where((F.col("own") < F.col("grp")) & fits).select(F.col("node").alias("query"), "grp").distinct())
