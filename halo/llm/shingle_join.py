@@ -239,22 +239,30 @@ def similar_texts(docs: DataFrame, rule: Rule = Rule(), text: str = "text") -> D
     stars = shared.where((F.col("node") != F.col("near")) & rule.sizes_fit(F.col("n"), F.col("near_n"))).select(
         F.col("node").alias("query"), F.col("near").alias("grp")).distinct()
     centers = stars.select("grp").distinct().select("grp", F.col("grp").alias("node"))
-    first = materialize(_open_groups(materialize(_qualifying(stars, nodes, centers, rule)), centers, docs, text, rule))
-    groups = connected_components(first)
-
-    grouped = shared.join(groups.withColumnRenamed("id", "node"), "node", "left").withColumn(
-        "grp", F.coalesce("component", "node"))
-    apart = grouped.groupBy("token").agg(F.min("grp").alias("a"), F.max("grp").alias("b")).where("a < b").select("token")
-    open_lists = materialize(grouped.join(apart, "token", "left_semi").select("token", "node", "n", "reach", "grp"))
-    held = open_lists.groupBy("token", "grp").agg(
-        F.min("n").alias("low"), F.max("n").alias("high"), F.max("reach").alias("far"))
+    near = materialize(_qualifying(stars, nodes, centers, rule))
+    first = materialize(_open_groups(near, centers, docs, text, rule))
+    linked = connected_components(first)
+
+    # Groups of the second pass: a component, and with it the sets that came near one of its members
+    # but were not linked.  Other sets are groups of their own.
+    beside = (near.join(linked.withColumnRenamed("id", "grp"), "grp", "left").groupBy(F.col("query").alias("node"))
+              .agg(F.min(F.coalesce("component", "grp")).alias("beside")))
+    grouped = (shared.join(linked.withColumnRenamed("id", "node"), "node", "left").join(beside, "node", "left")
+               .select("token", "node", "n", "reach", F.coalesce("component", "node").alias("part"),
+                       F.coalesce("component", "beside", "node").alias("own")))
+    apart = grouped.groupBy("token").agg(F.min("part").alias("a"), F.max("part").alias("b")).where("a < b").select("token")
+    lists = materialize(grouped.join(apart, "token", "left_semi"))
+    held = lists.groupBy("token", F.col("own").alias("grp")).agg(
+        F.min("n").alias("low"), F.max("n").alias("high"), F.max("reach").alias("far"),
+        F.min("part").alias("first_part"), F.max("part").alias("last_part"))
     fits = ((100 * F.col("high") >= rule.percent * F.col("n")) & (100 * F.col("n") >= rule.percent * F.col("low"))
             & (F.col("reach") >= F.col("low")) & (F.col("far") >= F.col("n")))
-    # Either side can be the query; the lower group asks the higher one.
-    across = (open_lists.withColumnRenamed("grp", "own").join(held, "token")
-              .where((F.col("own") < F.col("grp")) & fits).select(F.col("node").alias("query"), "grp").distinct())
-    members = groups.select(F.col("component").alias("grp"), F.col("id").alias("node")).unionByName(
-        open_lists.select("grp", F.col("grp").alias("node"))).distinct()
+    # Of two groups the lower one asks; inside a group, the sets outside its own component do.
+    asks = (F.col("own") < F.col("grp")) | ((F.col("own") == F.col("grp")) & (F.col("part") != F.col("grp")))
+    other = (F.col("first_part") != F.col("part")) | (F.col("last_part") != F.col("part"))
+    across = lists.join(held, "token").where(asks & other & fits).select(F.col("node").alias("query"), "grp").distinct()
+    members = linked.select(F.col("component").alias("grp"), F.col("id").alias("node")).unionByName(
+        lists.select(F.col("own").alias("grp"), "node")).distinct()
     second = _open_groups(materialize(_qualifying(across, nodes, members, rule)), members, docs, text, rule)
     final = connected_components(first.unionByName(second))
 
