@@ -237,16 +237,18 @@ def similar_texts(docs: DataFrame, rule: Rule = Rule(), text: str = "text") -> D
     shared = materialize(_shared_tokens(nodes, rule))
 
     stars = shared.where((F.col("node") != F.col("near")) & rule.sizes_fit(F.col("n"), F.col("near_n"))).select(
-        F.col("node").alias("query"), F.col("near").alias("grp")).distinct()
+        F.col("node").alias("query"), F.col("near").alias("grp")).groupBy("query", "grp").agg(F.count(F.lit(1)).alias("shares"))
+    stars = materialize(stars)
     centers = stars.select("grp").distinct().select("grp", F.col("grp").alias("node"))
-    near = materialize(_qualifying(stars, nodes, centers, rule))
+    near = materialize(_qualifying(stars.drop("shares"), nodes, centers, rule))
     first = materialize(_open_groups(near, centers, docs, text, rule))
     linked = connected_components(first)
 
-    # Groups of the second pass: a component, and with it the sets that came near one of its members
-    # but were not linked.  Other sets are groups of their own.
-    beside = (near.join(linked.withColumnRenamed("id", "grp"), "grp", "left").groupBy(F.col("query").alias("node"))
-              .agg(F.min(F.coalesce("component", "grp")).alias("beside")))
+    # Groups of the second pass: a component, and with it the unlinked sets that share several rare
+    # tokens with one of its members.  Other sets are groups of their own.
+    beside = (stars.where("shares > 1").join(linked.withColumnRenamed("id", "grp"), "grp", "left")
+              .groupBy(F.col("query").alias("node"))
+              .agg(F.max_by(F.coalesce("component", "grp"), F.struct("shares", "grp")).alias("beside")))
     grouped = (shared.join(linked.withColumnRenamed("id", "node"), "node", "left").join(beside, "node", "left")
                .select("token", "node", "n", "reach", F.coalesce("component", "node").alias("part"),
                        F.coalesce("component", "beside", "node").alias("own")))
