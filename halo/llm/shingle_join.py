@@ -33,6 +33,7 @@ from halo.operators.ordering import materialize
 COUNTER_SLICE = 4096
 GROUP_TOKENS = 1_000_000  # tokens of one group compared in one piece
 TASK_TOKENS = 4_000_000
+ID_SLOT_BITS = 23
 
 
 @dataclass(frozen=True)
@@ -153,15 +154,40 @@ def _qualifying(candidates: DataFrame, nodes: DataFrame, members: DataFrame, rul
             .where(F.col("n") - outside >= needed - 1e-6).select("query", "grp"))
 
 
+def _marked(ids: DataFrame) -> np.ndarray:
+    """Bits set for the hash slots of ``node`` ids; ``2 ** ID_SLOT_BITS`` of them for any input."""
+    slot = _slot(F.col("node"))
+    maps = ids.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect()
+    marked = np.zeros(1 << ID_SLOT_BITS, dtype=bool)
+    for part, bits in maps:  # parts count from 1
+        held = np.unpackbits(np.frombuffer(bits, dtype=np.uint8), bitorder="little")
+        marked[(part - 1) * len(held):part * len(held)] = held
+    return marked
+
+
+def _slot(row: Column) -> Column:
+    return F.pmod(F.xxhash64(row), F.lit(1 << ID_SLOT_BITS)) + 1
+
+
 def _tokens_of(ids: DataFrame, docs: DataFrame, text: str, rule: Rule) -> DataFrame:
-    """``(node, tokens)`` of some nodes, made again from their texts."""
+    """``(node, tokens)`` of some nodes, made again from their texts.
+
+    A bit filter of fixed size leaves out nearly all other texts where they are
+    read, so that no text is shuffled; the join then drops the rest.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(_marked(ids)))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marked = np.unpackbits(shared.value).astype(bool)
         for batch in batches:
-            tokens = [np.unique(sets.shingles(sets.word_hashes(t.as_py() or ""), rule.size)).tobytes() for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(tokens, pa.binary())], names=["node", "tokens"])
+            wanted = batch.filter(pa.array(marked[batch.column("slot").to_numpy() - 1]))
+            tokens = [np.unique(sets.shingles(sets.word_hashes(t.as_py() or ""), rule.size)).tobytes()
+                      for t in wanted.column("text")]
+            yield pa.RecordBatch.from_arrays([wanted.column("node"), pa.array(tokens, pa.binary())], names=["node", "tokens"])
 
-    wanted = docs.select(F.col("_row").alias("node"), F.col(text).alias("text")).join(ids, "node", "left_semi")
-    return wanted.mapInArrow(run, "node bigint, tokens binary")
+    read = docs.select(F.col("_row").alias("node"), _slot(F.col("_row")).alias("slot"), F.col(text).alias("text"))
+    return read.mapInArrow(run, "node bigint, tokens binary").join(ids, "node", "left_semi")
 
 
 def _open_groups(candidates: DataFrame, members: DataFrame, docs: DataFrame, text: str, rule: Rule) -> DataFrame:
@@ -172,7 +198,7 @@ def _open_groups(candidates: DataFrame, members: DataFrame, docs: DataFrame, tex
     """
     used = members.join(candidates.select("grp").distinct(), "grp", "left_semi")
     ids = candidates.select(F.col("query").alias("node")).unionByName(used.select("node")).distinct()
-    known = materialize(_tokens_of(ids, docs, text, rule))
+    known = materialize(_tokens_of(materialize(ids), docs, text, rule))
     size = F.octet_length("tokens") / 8
     inside = used.join(known, "node")
     pieces = materialize(inside.groupBy("grp").agg(F.ceil(F.sum(size) / GROUP_TOKENS).cast("int").alias("pieces")))
