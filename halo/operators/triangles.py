@@ -20,12 +20,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halo.operators.pairs import pairs_within_groups
 
 
+def pairs_among(n: Column) -> Column:
+    """Pairs among ``n`` things, ``n * (n - 1) / 2``, in exact 64-bit arithmetic."""
+    return F.shiftright(n.cast("bigint") * (n.cast("bigint") - 1), 1)
+
+
 def _k(keys):
     return list(keys or [])
 
@@ -111,7 +116,7 @@ def weak_ties(vertices: DataFrame, simple: DataFrame, keys: Sequence[str] | None
             .join(deg, on=ks + ["vertex_id"], how="left")
             .join(tri, on=ks + ["vertex_id"], how="left")
             .select(*ks, "vertex_id", d.alias("degree"),
-                    (d * (d - 1) / 2 - t).cast("bigint").alias("weak_ties")))
+                    (pairs_among(d) - t).alias("weak_ties")))
 
 
 def single_vertex_weak_ties(simple: DataFrame, vertex_id: int) -> DataFrame:
@@ -127,7 +132,7 @@ def single_vertex_weak_ties(simple: DataFrame, vertex_id: int) -> DataFrame:
     t = among.agg(F.count(F.lit(1))).scalar()
     return nbrs.agg(F.count(F.lit(1)).alias("d")).select(
         F.lit(vertex_id).cast("bigint").alias("vertex_id"),
-        (F.col("d") * (F.col("d") - 1) / 2 - t).cast("bigint").alias("weak_ties"))
+        (pairs_among(F.col("d")) - t).alias("weak_ties"))
 
 
 def approx_triangle_count(simple: DataFrame, colors: int = 2, rounds: int = 2,

@@ -129,7 +129,7 @@ def copurchase_weak_ties_total(spark: SparkSession, base: str) -> DataFrame:
     """
     simple = simple_undirected_edges(copurchase_graph(spark, base).edges)
     deg = tri.degrees(simple)
-    pairs = deg.agg(F.coalesce(F.sum(F.col("degree") * (F.col("degree") - 1) / 2), F.lit(0)).cast("bigint"))
+    pairs = deg.agg(F.coalesce(F.sum(tri.pairs_among(F.col("degree"))), F.lit(0)).cast("bigint"))
     t = tri.triangle_count(simple).select("triangle_count")
     return pairs.select((F.col(pairs.columns[0]) - 3 * t.scalar()).alias("weak_ties_total"))
 

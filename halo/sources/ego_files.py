@@ -236,7 +236,8 @@ def write_keyed(df: DataFrame, path: str, order: list[str] | None = None) -> Dat
     """
     cols = GRAPH + [c for c in (order or df.columns) if c not in GRAPH]
     df.sortWithinPartitions(*cols).write.mode("overwrite").partitionBy("dataset").parquet(path)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    # With its schema an empty table can be read too, and folder names stay strings.
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 # ---------------------------------------------------------------- real folders
