@@ -67,11 +67,14 @@ def describe_response(headers: dict[str, str], block: bytes) -> tuple[str, str]:
     return json.dumps(metadata, ensure_ascii=False), page_text(visible)
 
 
-@F.pandas_udf(PARSED)
-def _parsed(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-    for headers, blocks in parts:
-        yield pd.DataFrame([describe_response(dict(h) if h is not None else {}, bytes(b) if b is not None else b"")
-                            for h, b in zip(headers, blocks, strict=True)], columns=["metadata", "text"])
+def _parsed(headers: Column, block: Column) -> Column:
+    @F.pandas_udf(PARSED)
+    def run(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for fields, blocks in parts:
+            yield pd.DataFrame([describe_response(dict(h) if h is not None else {}, bytes(b) if b is not None else b"")
+                                for h, b in zip(fields, blocks, strict=True)], columns=["metadata", "text"])
+
+    return run(headers, block)
 
 
 def _digest(data: Column) -> Column:
@@ -92,7 +95,7 @@ def derive_records(responses: DataFrame) -> DataFrame:
     (the HTTP response).  Other columns are left out.  Missing headers give null
     fields, a missing block counts as empty, and a repeated response gives repeated records.
     """
-    source = responses.select("warc_headers", _parsed("warc_headers", "block").alias("parsed"))
+    source = responses.select("warc_headers", _parsed(F.col("warc_headers"), F.col("block")).alias("parsed"))
     header = F.col("warc_headers")
 
     def record(kind: str, content: str, content_type: str) -> Column:
