@@ -4,10 +4,12 @@
   into an Arrow-batched pandas UDF for center selection, for logic that no
   built-in column expression states.
 * :func:`map_subgraphs` calls a Python function once per neighborhood with
-  its center id, its star edges and its member-to-attributes map.  Members
-  and edges are shuffled by center and sorted, so each call sees one whole
-  neighborhood in one Python worker; a size guard fails the job with a clear
-  message before a neighborhood too large for a worker is gathered.
+  its center id, its star edges and its member-to-attributes map.  A worker
+  holds one neighborhood at a time and fails with a clear message before one
+  outgrows the memory it may use.
+* :func:`map_subgraph_parts` is for functions whose results can be merged: a
+  large neighborhood is dealt over many tasks in parts, and Spark aggregates
+  merge the parts' results, so a hub of any size can be handled.
 * :func:`fold_results` reduces per-neighborhood results with combiners and
   identities.  Built-in combiners run as Spark aggregates; Python combiners
   fold each partition first and then merge one partial per partition.
@@ -18,12 +20,18 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DEFAULT_MAX_EDGES = 5_000_000
+# Memory that one whole neighborhood may take in a Python worker.
+WORKER_BYTES = 4 << 30
+# Rows (members and edges) of a neighborhood that one task handles when parts can be merged.
+PART_ROWS = 500_000
+# Python objects of one member: its id, its map entry and its attribute list.
+MEMBER_BYTES = 200
 
 BUILTIN_COMBINERS = {"sum": F.sum, "max": F.max, "min": F.min, "count": F.count}
 
@@ -39,86 +47,114 @@ def vertex_predicate_udf(fn: Callable[[int, list], bool]) -> Callable[[Column, C
     return predicate
 
 
-def guard_neighborhood_size(star: DataFrame, max_edges: int) -> DataFrame:
-    """Star edges, failing the job clearly when a center has more than ``max_edges``."""
-    sizes = star.groupBy("center").agg(F.count(F.lit(1)).alias("_n"))
-    message = F.concat(F.lit("neighborhood of center "), F.col("center").cast("string"), F.lit(" has "),
-                       F.col("_n").cast("string"), F.lit(f" edges, above the per-worker limit of {max_edges}"))
-    return (star.join(sizes, "center")
-            .where(F.when(F.col("_n") > max_edges, F.raise_error(message)).otherwise(F.lit(True)))
-            .drop("_n"))
+def _subgraph_rows(members: DataFrame, star: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Members (``_edge`` false) and edge targets (``_edge`` true) of every center in one table."""
+    with_attrs = "attrs" in members.columns
+    m = members.select(*keys, "center", F.lit(False).alias("_edge"), F.col("member").alias("_id"),
+                       *([F.col("attrs").alias("_attrs")] if with_attrs else []))
+    e = star.select(*keys, "center", F.lit(True).alias("_edge"), F.col("dst").alias("_id"),
+                    *([F.lit(None).cast("array<string>").alias("_attrs")] if with_attrs else []))
+    return m.unionByName(e)
+
+
+def _groups(batches: Iterator[pd.DataFrame], by: Sequence[str], max_bytes: int) -> Iterator[pd.DataFrame]:
+    """Runs of rows with equal ``by`` columns, joined across batches; fails above ``max_bytes``."""
+    pending: list[pd.DataFrame] = []
+    pending_key, pending_bytes = None, 0
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        columns = [pdf[c].to_numpy() for c in by]
+        changed = np.zeros(len(pdf) - 1, dtype=bool)
+        for values in columns:
+            changed |= values[1:] != values[:-1]
+        starts = [0, *(np.flatnonzero(changed) + 1), len(pdf)]
+        for first, end in zip(starts, starts[1:]):
+            key = tuple(values[first] for values in columns)
+            if pending and key != pending_key:
+                yield pd.concat(pending)
+                pending, pending_bytes = [], 0
+            piece = pdf.iloc[first:end]
+            pending.append(piece)
+            pending_key = key
+            pending_bytes += int(piece.memory_usage(index=False).sum()) + MEMBER_BYTES * int((~piece["_edge"]).sum())
+            if "_attrs" in piece:
+                pending_bytes += sum(len(a) + 50 for attrs in piece["_attrs"] if attrs is not None for a in attrs)
+            if pending_bytes > max_bytes:
+                named = ", ".join(f"{c} {v}" for c, v in zip(by, key))
+                raise ValueError(f"the neighborhood of {named} is above the per-worker limit of {max_bytes} bytes")
+    if pending:
+        yield pd.concat(pending)
+
+
+def _call_per_group(rows: DataFrame, by: Sequence[str], fn: Callable[[int, pd.DataFrame, dict], dict],
+                    schema: str | T.StructType, max_bytes: int) -> DataFrame:
+    out_schema = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
+    names = out_schema.fieldNames()
+
+    def one(group: pd.DataFrame) -> list:
+        members, targets = group[~group["_edge"]], group.loc[group["_edge"], "_id"].to_numpy()
+        center = int(group["center"].iloc[0])
+        attrs = members["_attrs"] if "_attrs" in members else [None] * len(members)
+        vertices = {int(i): list(a) if a is not None else [] for i, a in zip(members["_id"], attrs)}
+        edges = pd.DataFrame({"src": np.full(len(targets), center, dtype="int64"), "dst": targets})
+        row = {c: group[c].iloc[0] for c in by} | dict(fn(center, edges, vertices))
+        return [row.get(n) for n in names]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = []
+        for group in _groups(batches, by, max_bytes):
+            found.append(one(group))
+            if len(found) == 1000:
+                yield pd.DataFrame(found, columns=names)
+                found = []
+        if found:
+            yield pd.DataFrame(found, columns=names)
+
+    return rows.repartition(*by).sortWithinPartitions(*by).mapInPandas(run, out_schema)
 
 
 def map_subgraphs(members: DataFrame, star: DataFrame,
                   fn: Callable[[int, pd.DataFrame, dict], dict], schema: str | T.StructType,
-                  max_edges: int = DEFAULT_MAX_EDGES) -> DataFrame:
+                  keys: Sequence[str] | None = None, worker_bytes: int = WORKER_BYTES) -> DataFrame:
     """One result row per neighborhood from ``fn(center, edges, vertices)``.
 
-    ``members(center, member[, attrs])`` gives the member map: without an
+    ``members(keys..., center, member[, attrs])`` gives the member map: without an
     ``attrs`` column every member gets the empty set user code receives by
     default (and no attribute data is shipped to Python); pass
-    ``member_attribute_maps`` for real ones.  ``star(center, dst)`` gives the edges as ``(src, dst)`` rows with
-    ``src`` the center.  ``fn`` returns a dict of the schema's columns other
-    than ``center``.
-
-    Member and edge rows are hash-partitioned by center and sorted within
-    each partition, so a neighborhood's rows are contiguous; each Python
-    worker streams its partition and holds one neighborhood at a time.
+    ``member_attribute_maps`` for real ones.  ``star(keys..., center, dst)`` gives the
+    edges as ``(src, dst)`` rows with ``src`` the center.  ``fn`` returns a dict of the
+    schema's columns other than ``keys`` and ``center``.
+
+    Rows are hash-partitioned by neighborhood and sorted within each partition, so
+    a neighborhood's rows are contiguous and a worker holds one at a time.  One
+    that takes more than ``worker_bytes`` (attributes counted) fails the job; use
+    :func:`map_subgraph_parts` where results can be merged.
     """
-    guarded = guard_neighborhood_size(star, max_edges)
-    with_attrs = "attrs" in members.columns
-    extra_m = [F.col("attrs").alias("_attrs")] if with_attrs else []
-    extra_e = [F.lit(None).cast("array<string>").alias("_attrs")] if with_attrs else []
-    m = members.select("center", F.lit(0).alias("_tag"), F.col("member").alias("_a"),
-                       F.lit(None).cast("bigint").alias("_b"), *extra_m)
-    e = guarded.select("center", F.lit(1).alias("_tag"), F.col("center").alias("_a"),
-                       F.col("dst").alias("_b"), *extra_e)
-    rows = m.unionByName(e).repartition("center").sortWithinPartitions("center", "_tag")
-    out_schema = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
-    names = out_schema.fieldNames()
+    ks = list(keys or [])
+    return _call_per_group(_subgraph_rows(members, star, ks), [*ks, "center"], fn, schema, worker_bytes)
 
-    def one(center: int, g: pd.DataFrame) -> list:
-        mem = g[g["_tag"] == 0]
-        edg = g[g["_tag"] == 1]
-        if with_attrs:
-            vmap = {int(a): list(v) if v is not None else [] for a, v in zip(mem["_a"], mem["_attrs"])}
-        else:
-            vmap = {int(a): [] for a in mem["_a"]}
-        edges = pd.DataFrame({"src": edg["_a"].to_numpy(), "dst": edg["_b"].to_numpy()})
-        row = dict(fn(center, edges, vmap))
-        row["center"] = center
-        return [row.get(n) for n in names]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pending: list[pd.DataFrame] = []  # rows of one center that may continue
-        pending_center = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            centers = pdf["center"].to_numpy()
-            last = centers[-1]
-            out = []
-            if pending and pending_center != centers[0]:
-                out.append(one(int(pending_center), pd.concat(pending)))
-                pending = []
-            if pending and pending_center == last:
-                pending.append(pdf)
-            else:
-                tail = centers == last
-                body = pdf[~tail]
-                if pending:
-                    lead = body["center"].to_numpy() == pending_center
-                    out.append(one(int(pending_center), pd.concat(pending + [body[lead]])))
-                    body = body[~lead]
-                for center, g in body.groupby("center", sort=False):
-                    out.append(one(int(center), g))
-                pending, pending_center = [pdf[tail]], last
-            if out:
-                yield pd.DataFrame(out, columns=names)
-        if pending:
-            yield pd.DataFrame([one(int(pending_center), pd.concat(pending))], columns=names)
-
-    return rows.mapInPandas(run, out_schema)
+def map_subgraph_parts(members: DataFrame, star: DataFrame,
+                       fn: Callable[[int, pd.DataFrame, dict], dict], schema: str | T.StructType,
+                       merge: Sequence[Column], keys: Sequence[str] | None = None,
+                       part_rows: int = PART_ROWS) -> DataFrame:
+    """Like :func:`map_subgraphs`, for results that can be merged.
+
+    A neighborhood of more than ``part_rows`` members and edges is dealt over
+    several tasks.  ``fn`` gets one part at a time: every member and every edge is in exactly
+    one part, and all edges to one target are in the same.  ``merge`` are Spark aggregates over the columns of
+    ``schema``; they turn the parts' rows into one row ``(keys..., center, merge...)``.
+    """
+    ks = list(keys or [])
+    by = [*ks, "center"]
+    rows = _subgraph_rows(members, star, ks)
+    # At most one row for every part_rows input rows.
+    large = (rows.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > part_rows)
+             .select(*by, F.ceil(F.col("_n") / part_rows).alias("_parts")))
+    dealt = (rows.join(large, by, "left")
+             .withColumn("_part", F.pmod(F.xxhash64("_id"), F.coalesce("_parts", F.lit(1)))).drop("_parts"))
+    return _call_per_group(dealt, [*by, "_part"], fn, schema, WORKER_BYTES).groupBy(*by).agg(*merge)
 
 
 def fold_results(df: DataFrame, specs: Sequence[tuple[str, str, str | Callable, object]],
@@ -147,7 +183,7 @@ def _combiner(comb):
 
 def _fold_in_python(df, specs, out_types):
     names = [s[0] for s in specs]
-    schema = T.StructType([T.StructField(n, T._parse_datatype_string(out_types.get(n, "bigint"))) for n in names])
+    schema = T.StructType([T.StructField(n, T.StructType.fromDDL(f"v {out_types.get(n, 'bigint')}")["v"].dataType) for n in names])
     cols = sorted({c for _, c, _, _ in specs if c != "*"})
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

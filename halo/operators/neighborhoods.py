@@ -148,6 +148,15 @@ def filter_members(members: DataFrame, passing: DataFrame, keys: Sequence[str] |
             .select(*ks, "center", "member"))
 
 
+def restrict_neighborhoods(members: DataFrame, star: DataFrame, passing: DataFrame,
+                           keys: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Members and star edges after :func:`filter_members`: edges to removed members go too."""
+    ks = _k(keys)
+    edges = star.select(*ks, "center", F.col("dst").alias("member"))
+    kept = filter_members(edges, passing, ks).withColumnRenamed("member", "dst")
+    return filter_members(members, passing, ks), kept
+
+
 def map_of_empty_attrs(members: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     """Member rows with the empty attribute set user code receives by default."""
     ks = _k(keys)

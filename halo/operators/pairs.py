@@ -3,12 +3,11 @@
 Listing every pair of values inside a group is a self-join on the group key.
 A group of ``d`` rows yields about ``d^2 / 2`` pairs, and a plain join makes
 one task produce all of them.  Here groups above ``hot_rows`` rows are
-salted: each left row of such a group goes to one of ``ceil(d / hot_rows)``
+salted: each left row of such a group goes to one of ``(d / hot_rows)^2``
 buckets (by a hash of its value) and the right rows are copied to every
-bucket, so each pair is still produced exactly once while the group's work
-is spread over that many tasks.  Only hot groups are salted.  The list of
-hot keys has at most ``rows / hot_rows`` entries; it is broadcast only after
-a count shows it small, and joined by a shuffle otherwise.
+bucket, so each pair is still produced exactly once and no task produces more
+than about ``hot_rows^2`` of them.  Only hot groups are salted; their
+list has at most ``rows / hot_rows`` entries.
 """
 
 from __future__ import annotations
@@ -18,8 +17,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halo.operators.joins import broadcast_if_small
-
 DEFAULT_HOT_ROWS = 20_000
 
 
@@ -34,8 +31,8 @@ def pairs_within_groups(df: DataFrame, keys: Sequence[str], left: dict[str, str]
 
     ``size_bound`` names a column that already holds an upper bound of the
     group's row count, equal on all rows of a group (such as a vertex
-    degree); the bucket count then comes from it and no group sizes are
-    aggregated.
+    degree).  No group sizes are aggregated then, and the buckets grow with the
+    bound itself, since it may be far above the size.
     """
     ks = list(keys)
     if size_bound:
@@ -44,8 +41,8 @@ def pairs_within_groups(df: DataFrame, keys: Sequence[str], left: dict[str, str]
     else:
         sizes = df.groupBy(*ks).agg(F.count(F.lit(1)).alias("_n"))
         hot = sizes.where(F.col("_n") > hot_rows).select(
-            *ks, F.ceil(F.col("_n") / F.lit(hot_rows)).cast("int").alias("_buckets"))
-        tagged = df.join(broadcast_if_small(hot), ks, "left").withColumn(
+            *ks, F.ceil(F.pow(F.col("_n") / F.lit(hot_rows), 2)).cast("int").alias("_buckets"))
+        tagged = df.join(hot, ks, "left").withColumn(
             "_buckets", F.coalesce(F.col("_buckets"), F.lit(1)))
     first_value = F.col(next(iter(left)))
     lhs = tagged.select(*ks, *[F.col(c).alias(n) for c, n in left.items()],

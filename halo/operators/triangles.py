@@ -18,13 +18,17 @@ listed.
 
 from __future__ import annotations
 
+import random
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halo.operators.ordering import materialize
 from halo.operators.pairs import pairs_within_groups
 
+HASH_RANGE = 1 << 50
+
 
 def pairs_among(n: Column) -> Column:
     """Pairs among ``n`` things, ``n * (n - 1) / 2``, in exact 64-bit arithmetic."""
@@ -70,8 +74,11 @@ def oriented_edges(simple: DataFrame, keys: Sequence[str] | None = None,
 
 
 def list_triangles(simple: DataFrame, keys: Sequence[str] | None = None,
-                   oriented: DataFrame | None = None) -> DataFrame:
-    """``(keys..., a, b, c)``: every triangle once, ``a`` its lowest-ranked vertex."""
+                   oriented: DataFrame | None = None, keep: Column | None = None) -> DataFrame:
+    """``(keys..., a, b, c)``: every triangle once, ``a`` its lowest-ranked vertex.
+
+    ``keep`` is a condition over ``a``, ``b`` and ``c`` that candidates must pass before they are checked.
+    """
     ks = _k(keys)
     o = oriented if oriented is not None else oriented_edges(simple, ks)
     # A vertex's degree bounds its out-edges, so it sizes the salting directly.
@@ -80,6 +87,8 @@ def list_triangles(simple: DataFrame, keys: Sequence[str] | None = None,
         {"b": "c", "deg_b": "dc"},
         lambda: (F.col("db") < F.col("dc")) | ((F.col("db") == F.col("dc")) & (F.col("b") < F.col("c"))),
         size_bound="deg_a")
+    if keep is not None:
+        wedges = wedges.where(keep)
     closing = o.select(*ks, F.col("a").alias("b"), F.col("b").alias("c"))
     return wedges.join(closing, on=ks + ["b", "c"], how="left_semi").select(*ks, "a", "b", "c")
 
@@ -135,32 +144,23 @@ def single_vertex_weak_ties(simple: DataFrame, vertex_id: int) -> DataFrame:
         (pairs_among(F.col("d")) - t).alias("weak_ties"))
 
 
-def approx_triangle_count(simple: DataFrame, colors: int = 2, rounds: int = 2,
+def approx_triangle_count(simple: DataFrame, min_triangles: int = 4_000, first_wedges: int = 200_000,
                           seed: int | None = None) -> DataFrame:
-    """Estimate of the triangle count by color sampling.
-
-    Each round gives every vertex one of ``colors`` colors from a seeded hash
-    and keeps only edges whose endpoints share a color; the triangles of that
-    graph are counted exactly and scaled by ``colors**2``.  A triangle
-    survives with probability ``1/colors**2``, and triangles that share only
-    a vertex survive independently, which keeps the variance low on
-    hub-heavy graphs.  A round keeps about ``1/colors`` of the edges and
-    ``1/colors**2`` of the wedges; the estimate is the mean of ``rounds``
-    independent rounds.  When no round finds a triangle the exact count is
-    returned instead, so the estimate is 0 only for a triangle-free graph.
-    This runs small aggregates as actions.
+    """Estimate of the triangle count from a sample of degree-ordered wedges.
+
+    Each triangle is closed from exactly one wedge, so keeping wedges by a seeded
+    hash keeps triangles independently at the same rate.  About ``first_wedges`` are tried first; the
+    rate grows until ``min_triangles`` are found or every wedge is kept, which
+    gives the exact count.  4,000 triangles put the standard error at 1.6%.
     """
-    import random
-
-    spark = simple.sparkSession
-    rng = random.Random(seed)
-    found = []
-    for _ in range(rounds):
-        s = rng.randrange(1 << 30)
-        cu = F.pmod(F.xxhash64(F.col("u"), F.lit(s)), F.lit(colors))
-        cv = F.pmod(F.xxhash64(F.col("v"), F.lit(s)), F.lit(colors))
-        found.append(list_triangles(simple.where(cu == cv)).count())
-    estimate = float(sum(found)) * colors * colors / rounds
-    if sum(found) == 0:
-        estimate = float(list_triangles(simple).count())
-    return spark.createDataFrame([(estimate,)], "triangle_estimate double")
+    o = materialize(oriented_edges(simple))
+    wedges = o.groupBy("a").agg(F.count(F.lit(1)).alias("n")).agg(F.sum(pairs_among(F.col("n")))).first()[0] or 0
+    seed = random.randrange(1 << 30) if seed is None else seed
+    place = F.pmod(F.xxhash64("a", "b", "c", F.lit(seed)), F.lit(HASH_RANGE))
+    rate = min(1.0, first_wedges / max(wedges, 1))
+    while True:
+        found = list_triangles(simple, oriented=o, keep=place < F.lit(int(rate * HASH_RANGE))).count()
+        if rate == 1.0 or found >= min_triangles:
+            break
+        rate = min(1.0, rate * max(2.0, 1.2 * min_triangles / max(found, 1)))
+    return simple.sparkSession.createDataFrame([(found / rate,)], "triangle_estimate double")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from halo.functions.attributes import attr_category
 from halo.operators import compute
+from halo.operators import neighborhoods as nb
 from halo.plans.accounts import ACCOUNT_GRAPH_SQL, account_graph
 from halo.sources.tables import normalize_accounts, read_table
 
@@ -84,8 +85,11 @@ FOLD_SPECS = [
 
 
 def fold_subgraphs(spark: SparkSession, base: str) -> DataFrame:
-    """Fold the per-neighborhood results into one row."""
-    out = compute.fold_results(map_subgraphs(spark, base), FOLD_SPECS)
+    """Fold the per-neighborhood results into one row; large neighborhoods are described in parts."""
+    g = account_graph(spark, base)
+    merge = [F.sum(c).alias(c) for c in ("member_count", "edge_count")]
+    described = compute.map_subgraph_parts(g.members, g.star, describe_neighborhood, DESCRIBE_SCHEMA, merge)
+    out = compute.fold_results(described, FOLD_SPECS)
     return out.select(*[F.col(n).cast("bigint").alias(n) for n, _, _, _ in FOLD_SPECS])
 
 
@@ -98,24 +102,25 @@ FROM m JOIN e USING (center)"""
 
 
 def profile_neighborhood(center: int, edges: pd.DataFrame, vertices: dict) -> dict:
-    """Example function over real attributes: members that have any, and distinct attributes."""
+    """Example function over real attributes: members, those with attributes, and the attributes seen."""
     return {
         "member_count": len(vertices),
         "attributed_members": sum(1 for attrs in vertices.values() if attrs),
-        "distinct_attributes": len({a for attrs in vertices.values() for a in attrs}),
+        "attributes": sorted({a for attrs in vertices.values() for a in attrs}),
     }
 
 
-PROFILE_SCHEMA = "center long, member_count long, attributed_members long, distinct_attributes long"
+PROFILE_SCHEMA = "center long, member_count long, attributed_members long, attributes array<string>"
 
 
 def attributed_map_subgraphs(spark: SparkSession, base: str) -> DataFrame:
-    """Run a per-neighborhood function on the members' real attribute sets."""
-    from halo.operators import neighborhoods as nb
-
+    """Run a mergeable per-neighborhood function on the members' real attribute sets."""
     g = account_graph(spark, base)
     members = nb.member_attribute_maps(g.members, g.vertices)
-    return compute.map_subgraphs(members, g.star, profile_neighborhood, PROFILE_SCHEMA)
+    merge = [F.sum("member_count").alias("member_count"), F.sum("attributed_members").alias("attributed_members"),
+             F.size(F.array_distinct(F.flatten(F.collect_list("attributes")))).cast("bigint")
+             .alias("distinct_attributes")]
+    return compute.map_subgraph_parts(members, g.star, profile_neighborhood, PROFILE_SCHEMA, merge)
 
 
 ATTRIBUTED_MAP_SQL = "WITH " + ACCOUNT_GRAPH_SQL + """,
@@ -125,3 +130,23 @@ da AS (SELECT center, count(DISTINCT a) AS n FROM (SELECT center, unnest(attrs)
 SELECT ma.center, count(*)::BIGINT AS member_count, count(*) FILTER (WHERE len(attrs) > 0)::BIGINT AS attributed_members,
        coalesce(any_value(da.n), 0)::BIGINT AS distinct_attributes
 FROM ma LEFT JOIN da USING (center) GROUP BY ma.center"""
+
+
+def restricted_map_subgraphs(spark: SparkSession, base: str) -> DataFrame:
+    """Run the example function on neighborhoods whose other members match the center predicate too.
+
+    Removed members take the center's edges to them along; the center and its self-loops stay.
+    """
+    g = account_graph(spark, base)
+    members, star = nb.restrict_neighborhoods(g.members, g.star, g.centers)
+    return compute.map_subgraphs(members, star, describe_neighborhood, DESCRIBE_SCHEMA)
+
+
+RESTRICTED_MAP_SQL = "WITH " + ACCOUNT_GRAPH_SQL + """,
+m AS (SELECT center, count(*) AS n FROM members WHERE member = center OR member IN (SELECT id FROM centers)
+      GROUP BY center),
+e AS (SELECT center, count(*) AS n, count(*) FILTER (WHERE center = dst) AS loops, max(dst) AS mx
+      FROM star WHERE dst = center OR dst IN (SELECT id FROM centers) GROUP BY center)
+SELECT center, m.n::BIGINT AS member_count, coalesce(e.n, 0)::BIGINT AS edge_count,
+       coalesce(e.loops, 0)::BIGINT AS loop_count, e.mx::BIGINT AS max_dst
+FROM m LEFT JOIN e USING (center)"""

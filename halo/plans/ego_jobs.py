@@ -2,13 +2,14 @@
 
 The lines come from the ``ego_file_lines`` table of a folder of tables (or
 from :func:`halo.sources.ego_files.read_ego_folder` for real folders).  Each
-accepted file set is one graph keyed by ``(dataset, ego_id)``: folder
-``mutual`` adds every edge reversed, folder ``follow`` keeps links directed.
+accepted file set is one graph keyed by ``(dataset, ego_id)``.  Folders listed
+as bidirectional add every edge reversed, others keep links directed.
 All graphs run together in one job; their rows never meet.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +19,18 @@ from halo.functions.attributes import hometown_81
 from halo.operators import neighborhoods as nb
 from halo.operators import triangles as tri
 from halo.operators.batching import capacity_batches
+from halo.operators.circles import triangle_circles
+from halo.operators.compute import map_subgraphs
 from halo.operators.graph import CenteredGraph
 from halo.plans.batch_plans import neighborhood_table
+from halo.plans.compute_jobs import DESCRIBE_SCHEMA, describe_neighborhood
 from halo.session import fresh_path
 from halo.sources import ego_files as ef
 from halo.sources.tables import read_table, simple_undirected_edges
 
 GRAPH = ef.GRAPH
+# Folders of the lines table whose links hold both ways.
+BIDIRECTIONAL = ("mutual",)
 
 
 def lines_table(spark: SparkSession, base: str) -> DataFrame:
@@ -43,7 +49,8 @@ class EgoTables:
         return CenteredGraph(v, self.edges, nb.select_centers(v, hometown_81("attrs")), list(GRAPH))
 
 
-def load_ego_tables(lines: DataFrame, out_dir: str | None = None) -> EgoTables:
+def load_ego_tables(lines: DataFrame, out_dir: str | None = None,
+                    bidirectional: Collection[str] = BIDIRECTIONAL) -> EgoTables:
     """Validate every file set, then load the accepted ones.
 
     With ``out_dir``, the violations, vertices and edges are written there as
@@ -57,7 +64,7 @@ def load_ego_tables(lines: DataFrame, out_dir: str | None = None) -> EgoTables:
     vertices = ef.load_ego_vertices(lines, accepted)
     if out_dir:
         vertices = ef.write_keyed(vertices, f"{out_dir}/vertices", ["vertex_id"])
-    edges = ef.load_ego_edges(lines, accepted, vertices)
+    edges = ef.load_ego_edges(lines, accepted, vertices, bidirectional)
     if out_dir:
         edges = ef.write_keyed(edges, f"{out_dir}/edges", ["src", "dst"])
     return EgoTables(violations, accepted, vertices, edges)
@@ -344,3 +351,25 @@ SELECT c.dataset, c.ego_id, c.vertex_id AS center, coalesce(d, 0)::BIGINT AS deg
        (coalesce(d, 0) * (coalesce(d, 0) - 1) // 2 - coalesce(n, 0))::BIGINT AS weak_ties
 FROM (SELECT DISTINCT dataset, ego_id, vertex_id FROM centers) c
 LEFT JOIN deg USING (dataset, ego_id, vertex_id) LEFT JOIN tv USING (dataset, ego_id, vertex_id)"""
+
+
+def ego_map_subgraphs(spark: SparkSession, base: str) -> DataFrame:
+    """Run the example function once per neighborhood of every accepted file set."""
+    g = _tables(spark, base).graph()
+    return map_subgraphs(g.members, g.star, describe_neighborhood,
+                         "dataset string, ego_id long, " + DESCRIBE_SCHEMA, GRAPH)
+
+
+EGO_MAP_SQL = "WITH " + EGO_SQL + """,
+m AS (SELECT dataset, ego_id, center, count(*) AS n FROM members GROUP BY ALL),
+e AS (SELECT dataset, ego_id, center, count(*) AS n, count(*) FILTER (WHERE center = dst) AS loops, max(dst) AS mx
+      FROM star GROUP BY ALL)
+SELECT dataset, ego_id, center, m.n::BIGINT AS member_count, e.n::BIGINT AS edge_count,
+       e.loops::BIGINT AS loop_count, e.mx::BIGINT AS max_dst
+FROM m JOIN e USING (dataset, ego_id, center)"""
+
+
+def ego_circles(spark: SparkSession, base: str) -> DataFrame:
+    """Friend circles of every accepted file set: triangles chained by shared links, the ego left out."""
+    edges = _tables(spark, base).edges.where((F.col("src") != F.col("ego_id")) & (F.col("dst") != F.col("ego_id")))
+    return triangle_circles(simple_undirected_edges(edges, GRAPH), GRAPH)

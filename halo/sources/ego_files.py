@@ -23,6 +23,7 @@ any violation is rejected and not loaded.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -215,8 +216,12 @@ def ego_star_edges(vertices: DataFrame) -> DataFrame:
         *GRAPH, F.col("ego_id").alias("src"), F.col("vertex_id").alias("dst"))
 
 
-def load_ego_edges(lines: DataFrame, accepted: DataFrame, vertices: DataFrame) -> DataFrame:
-    """``(dataset, ego_id, src, dst)``: file edges plus ego edges; reversed too in 'mutual'."""
+def load_ego_edges(lines: DataFrame, accepted: DataFrame, vertices: DataFrame,
+                   bidirectional: Collection[str] = ()) -> DataFrame:
+    """``(dataset, ego_id, src, dst)``: file edges plus ego edges.
+
+    Folders named in ``bidirectional`` are read both ways: each edge is added reversed too.
+    """
     file_edges = parse_edge_lines(accepted_lines(lines, accepted)).select(*GRAPH, "src", "dst")
     bag = file_edges.unionByName(ego_star_edges(vertices))
     both = F.array(
@@ -224,7 +229,7 @@ def load_ego_edges(lines: DataFrame, accepted: DataFrame, vertices: DataFrame) -
         F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")),
     )
     one = F.array(F.struct(F.col("src").alias("src"), F.col("dst").alias("dst")))
-    return bag.select(*GRAPH, F.inline(F.when(F.col("dataset") == "mutual", both).otherwise(one)))
+    return bag.select(*GRAPH, F.inline(F.when(F.col("dataset").isin(*bidirectional), both).otherwise(one)))
 
 
 def write_keyed(df: DataFrame, path: str, order: list[str] | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from halo.operators import compute
+from halo.operators import neighborhoods as nb
 from halo.plans import accounts as acc
 from halo.plans import compute_jobs as cj
 from tests.conftest import assert_matches_sql, rows_of, sf
@@ -15,6 +16,7 @@ CASES = [
     (cj.map_subgraphs, cj.MAP_SUBGRAPHS_SQL),
     (cj.fold_subgraphs, cj.FOLD_SUBGRAPHS_SQL),
     (cj.attributed_map_subgraphs, cj.ATTRIBUTED_MAP_SQL),
+    (cj.restricted_map_subgraphs, cj.RESTRICTED_MAP_SQL),
 ]
 
 
@@ -57,11 +59,9 @@ def test_python_combiners_match_builtin(spark):
 
 def test_size_guard_fails_clearly(spark):
     g = acc.account_graph(spark, sf("sf0.001"))
-    from halo.operators import neighborhoods as nb
-
     with pytest.raises(Exception, match="above the per-worker limit"):
         compute.map_subgraphs(nb.map_of_empty_attrs(g.members), g.star, cj.describe_neighborhood,
-                              cj.DESCRIBE_SCHEMA, max_edges=3).collect()
+                              cj.DESCRIBE_SCHEMA, worker_bytes=500).collect()
 
 
 def test_map_subgraphs_across_arrow_batches(spark):
@@ -70,8 +70,6 @@ def test_map_subgraphs_across_arrow_batches(spark):
     try:
         star_rows = [(c, d) for c in range(1, 8) for d in range(c * 3)]
         star = spark.createDataFrame(star_rows, "center bigint, dst bigint")
-        from halo.operators import neighborhoods as nb
-
         members = nb.map_of_empty_attrs(nb.closed_neighborhoods(star))
         got = rows_of(compute.map_subgraphs(members, star, cj.describe_neighborhood, cj.DESCRIBE_SCHEMA))
         want = []
@@ -81,3 +79,13 @@ def test_map_subgraphs_across_arrow_batches(spark):
         assert got == sorted(want, key=repr)
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_large_neighborhoods_are_merged_from_parts(spark):
+    star = spark.createDataFrame([(1, d % 900) for d in range(2000)] + [(2, 3), (2, 2)], "center bigint, dst bigint")
+    members = nb.closed_neighborhoods(star)
+    merge = [F.sum("member_count"), F.sum("edge_count"), F.sum("loop_count"), F.max("max_dst"),
+             F.count(F.lit(1)).alias("parts")]
+    got = rows_of(compute.map_subgraph_parts(members, star, cj.describe_neighborhood, cj.DESCRIBE_SCHEMA, merge,
+                                             part_rows=100))
+    assert got == [(1, 900, 2000, 3, 899, 29), (2, 2, 2, 1, 3, 1)]

@@ -37,7 +37,7 @@ def load(spark, folder, dataset):
     violations = ef.validate_ego_files(lines, entries)
     accepted = ef.accepted_egos(lines, violations, entries)
     vertices = ef.load_ego_vertices(lines, accepted)
-    edges = ef.load_ego_edges(lines, accepted, vertices)
+    edges = ef.load_ego_edges(lines, accepted, vertices, ["mutual"])
     return lines, entries, violations, vertices, edges
 
 

@@ -24,6 +24,7 @@ CASES = [
     (ej.ego_weak_ties, ej.EGO_WEAK_TIES_SQL),
     (ej.ego_batch_counts, ej.EGO_BATCH_COUNTS_SQL),
     (ej.ego_center_weak_ties, ej.EGO_CENTER_WEAK_TIES_SQL),
+    (ej.ego_map_subgraphs, ej.EGO_MAP_SQL),
 ]
 
 

@@ -54,10 +54,12 @@ def test_star_has_no_triangle_and_all_pairs_weak(spark):
     assert rows_of(tri.approx_triangle_count(simple, seed=7)) == [(0.0,)]
 
 
-def test_approx_triangle_count_close(spark):
-    base = sf("sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_approx_triangle_count_close(spark, folder):
+    base = sf(folder)
     exact = rows_of(gm.graph_triangle_count(spark, base))[0][0]
-    simple = simple_undirected_edges(spark.read.parquet(f"{base}/links.parquet"))
-    for seed in (1, 2, 3):
-        est = rows_of(tri.approx_triangle_count(simple, seed=seed))[0][0]
-        assert abs(est - exact) <= 0.05 * exact
+    simple = simple_undirected_edges(spark.read.parquet(f"{base}/links.parquet")).cache()
+    # A first sample of 20,000 wedges has to grow; 4,000 triangles are found either way.
+    off = [abs(rows_of(tri.approx_triangle_count(simple, first_wedges=20_000, seed=seed))[0][0] - exact) / exact
+           for seed in range(10)]
+    assert sum(o > 0.05 for o in off) == 0, off
