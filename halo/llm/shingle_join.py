@@ -31,8 +31,9 @@ from halo.operators.components import connected_components
 from halo.operators.ordering import materialize
 
 COUNTER_SLICE = 4096
-GROUP_TOKENS = 1_000_000  # tokens of one group compared in one piece
+GROUP_TOKENS = 1_000_000  # tokens of a group's members, and of its queries, compared in one block
 TASK_TOKENS = 4_000_000
+BLOCK = ["grp", "piece", "part"]
 ID_SLOT_BITS = 23
 
 
@@ -193,34 +194,44 @@ def _tokens_of(ids: DataFrame, docs: DataFrame, text: str, rule: Rule) -> DataFr
 def _open_groups(candidates: DataFrame, members: DataFrame, docs: DataFrame, text: str, rule: Rule) -> DataFrame:
     """Links ``(u, v)`` between queries and the members of their groups.
 
-    Large groups are opened piece by piece: each piece meets all queries of its
-    group, and tasks take pieces of a bounded number of tokens.
+    Large groups are opened block by block: a block holds one piece of the
+    group's members and one part of its queries, both of a bounded number of
+    tokens, and every member meets every query in one block.
     """
     used = members.join(candidates.select("grp").distinct(), "grp", "left_semi")
     ids = candidates.select(F.col("query").alias("node")).unionByName(used.select("node")).distinct()
     known = materialize(_tokens_of(materialize(ids), docs, text, rule))
-    size = F.octet_length("tokens") / 8
-    inside = used.join(known, "node")
-    pieces = materialize(inside.groupBy("grp").agg(F.ceil(F.sum(size) / GROUP_TOKENS).cast("int").alias("pieces")))
-    total = known.agg(F.coalesce(F.sum(size), F.lit(0.0))).first()[0]
+    asking = candidates.withColumnRenamed("query", "node")
+    sizes = known.select("node", (F.octet_length("tokens") / 8).alias("size"))
+    held = used.join(sizes, "node").groupBy("grp").agg(F.sum("size").alias("held"))
+    asked = asking.join(sizes, "node").groupBy("grp").agg(F.sum("size").alias("asked"))
+    grid = materialize(held.join(asked, "grp").select(
+        "grp", "held", "asked", F.ceil(F.col("held") / GROUP_TOKENS).cast("int").alias("pieces"),
+        F.ceil(F.col("asked") / GROUP_TOKENS).cast("int").alias("parts")))
+    total = grid.agg(F.coalesce(F.sum(F.col("held") * F.col("parts") + F.col("asked") * F.col("pieces")), F.lit(0.0))).first()[0]
     tasks = 1 + int(2 * total / TASK_TOKENS)
-    task = F.pmod(F.xxhash64("grp", "piece"), F.lit(tasks)).alias("task")
-    left = inside.join(pieces, "grp").withColumn("piece", F.pmod(F.xxhash64("node"), F.col("pieces")).cast("int"))
-    right = candidates.join(pieces, "grp").withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))).join(
-        known.withColumnRenamed("node", "query"), "query")
-    columns = [F.col(name).alias(name) for name in ("grp", "piece", "tokens")]
-    return (left.select(task, "node", "grp", "piece", "tokens").groupBy("task")
-            .cogroup(right.select(task, F.col("query").alias("node"), *columns).groupBy("task"))
+
+    def placed(rows: DataFrame, own: str, own_count: str, other: str, other_count: str) -> DataFrame:
+        """Rows in their own share of the group, once for each share of the other side."""
+        dealt = rows.join(grid, "grp").select(
+            "grp", "node", F.pmod(F.xxhash64("node"), F.col(own_count)).cast("int").alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(other_count) - 1)).alias(other))
+        return dealt.join(known, "node").select(
+            F.pmod(F.xxhash64(*BLOCK), F.lit(tasks)).alias("task"),
+            *[F.col(name).alias(name) for name in ("node", *BLOCK, "tokens")])  # new columns: both sides share their sources
+
+    return (placed(used, "piece", "pieces", "part", "parts").groupBy("task")
+            .cogroup(placed(asking, "part", "parts", "piece", "pieces").groupBy("task"))
             .applyInPandas(_compare(rule), "u bigint, v bigint"))
 
 
 def _compare(rule: Rule):
-    """Compares each query with all members of its piece of a group at once."""
+    """Compares each query of a block with all its members at once."""
 
     def run(members: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         out: list[tuple[int, int]] = []
-        asked = dict(list(queries.groupby(["grp", "piece"], sort=False)))
-        for key, group in members.groupby(["grp", "piece"], sort=False):
+        asked = dict(list(queries.groupby(BLOCK, sort=False)))
+        for key, group in members.groupby(BLOCK, sort=False):
             if key not in asked:
                 continue
             nodes = group["node"].to_numpy()
