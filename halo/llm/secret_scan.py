@@ -31,9 +31,11 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 MIN_VALUE, MIN_ACCESS = 6, 20
 
 SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-PEM = re.compile(r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----([^-]*)-----END \1PRIVATE KEY-----")
+# The body ends at its END line and holds no other BEGIN line; header lines have hyphens.
+PEM = re.compile(r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----([^-]*(?:-(?!----BEGIN )[^-]*)*?)-----END \1PRIVATE KEY-----")
+ESCAPE = re.compile(r"\\+(?:u([0-9A-Fa-f]{4})|(.))", re.DOTALL)
 # DER sequences start with 0x30, so their base64 starts with M and their hex with 30.
-BASE64_KEY = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-Za-z0-9+/]{39,}|b3BlbnNzaC1rZXktdjE[A-Za-z0-9+/]{20,})={0,2}")
+BASE64_KEY = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\[nr]))(?:M[A-Za-z0-9+/]{39,}|b3BlbnNzaC1rZXktdjE[A-Za-z0-9+/]{20,})={0,2}")
 HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])30(?:[0-9A-Fa-f]{2}){24,}(?![0-9A-Fa-f])")
 OPENSSH_MAGIC = b"openssh-key-v1\0"
 
@@ -87,6 +89,12 @@ def _from_base64(text: str) -> bytes:
         return b""
 
 
+def _pem_data(body: str) -> bytes:
+    """Decoded bytes of a PEM body, which may stand in a string literal with written-out line breaks."""
+    plain = ESCAPE.sub(lambda m: chr(int(m[1], 16)) if m[1] else {"n": "\n", "r": "\n", "t": " "}.get(m[2], m[2]), body)
+    return _from_base64("".join("".join(line.split()) for line in plain.splitlines() if ":" not in line))
+
+
 def is_signed_token_header(text: str) -> bool:
     try:
         header = json.loads(_from_base64(text))
@@ -104,8 +112,7 @@ def _structured(text: str) -> Iterator[tuple[str, int, int]]:
     blocks = []
     if "PRIVATE KEY-----" in text:
         for found in PEM.finditer(text):
-            body = "".join(line for line in found[2].split() if ":" not in line)
-            if is_private_key(_from_base64(body)) or "ENCRYPTED" in found[1] + found[2]:
+            if is_private_key(_pem_data(found[2])) or "ENCRYPTED" in found[1] + found[2]:
                 yield "private_key", *found.span()
                 blocks.append(found.span())
     for pattern, decode in ((BASE64_KEY, _from_base64), (HEX_KEY, bytes.fromhex)):
