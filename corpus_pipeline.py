@@ -30,8 +30,9 @@ def without_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFram
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents repeated or left out so that sources meet their target weights."""
-    return source_mix.mixed_documents(docs)
+    """Documents repeated, cut or left out so that sources meet their target weights, interleaved by source."""
+    mixed = source_mix.mixed_documents(docs)
+    return mixed.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

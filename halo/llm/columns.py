@@ -31,6 +31,12 @@ def word_count(text: Column) -> Column:
     return F.when(F.length(inner) > 0, gaps + 1).otherwise(0).cast("bigint")
 
 
+def first_words(text: Column, count: Column) -> Column:
+    """The start of a text up to the end of its ``count``-th word, white space as it is."""
+    pieces = F.split(text, "(?<=[^\\x20\\x09-\\x0D])(?=[\\x20\\x09-\\x0D])")  # each ends with a word
+    return F.array_join(F.slice(pieces, F.lit(1), count), "")
+
+
 def with_row_id(df: DataFrame, name: str = "_row") -> DataFrame:
     """Number the rows of a stored table.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halo.llm.columns import running_total, with_row_id, word_count
+from halo.llm.columns import first_words, running_total, with_row_id, word_count
 from halo.operators.ordering import materialize, number_rows
 
 BLOCK_WORDS = 1024
@@ -77,8 +77,9 @@ def mix(docs: DataFrame, seed: int = 17, block_words: int = BLOCK_WORDS) -> tupl
 
     The first frame adds ``source_no``, ``source_size``, ``target`` and
     ``stream_start`` to each document.  The second lists, for each slot, the
-    document parts its block holds: ``position, _row, first_word, words``, with
-    ``first_word`` counted from the document's start.  A source's last block ends at its target.
+    document parts its block holds: ``position, _row, begin, first_word, words``, with
+    ``first_word`` counted from the document's start.  ``begin`` is where the document starts in
+    its source's stream, and tells its repeats apart.  A source's last block ends at its target.
     """
     sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = materialize(source_targets(sizes))
@@ -97,30 +98,39 @@ def mix(docs: DataFrame, seed: int = 17, block_words: int = BLOCK_WORDS) -> tupl
     start = F.greatest("begin", F.col("block") * block_words)
     stop = F.least("end", (F.col("block") + 1) * block_words)
     blocks = parts.join(schedule(targets, block_words), ["source_no", "block"]).select(
-        "position", "_row", (start - F.col("begin")).alias("first_word"), (stop - start).alias("words"))
+        "position", "_row", "begin", (start - F.col("begin")).alias("first_word"), (stop - start).alias("words"))
     return placed, blocks
 
 
+def _sized(docs: DataFrame, text: str) -> DataFrame:
+    """``(_row, doc_id, source, size)`` of stored documents, with ``size`` in words."""
+    return materialize(with_row_id(docs.select("doc_id", "source", text)).select(
+        "_row", "doc_id", "source", word_count(F.coalesce(F.col(text), F.lit(""))).alias("size")))
+
+
 def words_taken(docs: DataFrame, text: str = "text") -> DataFrame:
     """``(_row, doc_id, source, size, source_size, target, taken)`` for stored documents.
 
     ``taken`` is how many of a document's words the mix takes, repeats counted:
     between 0 and twice its ``size``.  Null and empty texts have size 0.
     """
-    sized = materialize(with_row_id(docs.select("doc_id", "source", text)).select(
-        "_row", "doc_id", "source", word_count(F.coalesce(F.col(text), F.lit(""))).alias("size")))
-    placed, blocks = mix(sized)
+    placed, blocks = mix(_sized(docs, text))
     used = blocks.groupBy("_row").agg(F.sum("words").alias("taken"))
     return placed.join(used, "_row", "left").select(
         "_row", "doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
 
 
-def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The stored documents as the mix takes them: each repeated 0, 1 or 2 times.
+def mixed_documents(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The stored documents as the mix takes them, each 0, 1 or 2 times, in the order of the schedule.
 
-    A document appears once for every time that at least half of its words are
-    taken.  Documents without words are left out.
+    A document stands where its first block does.  The one that reaches its
+    source's target is cut there, after a whole word.  Documents without words are left out.
     """
-    times = words_taken(docs).select("_row", F.floor(F.col("taken") / F.col("size") + 0.5).cast("int").alias("_times"))
-    return (with_row_id(docs).join(times.where(F.col("_times") > 0), "_row")
-            .withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns))
+    placed, blocks = mix(_sized(docs, text))
+    copies = blocks.groupBy("_row", "begin").agg(F.min("position").alias("_position"), F.sum("words").alias("_words"))
+    copies = copies.join(placed.select("_row", F.col("size").alias("_size")), "_row").select(
+        "_row", "_position", F.col("begin").alias("_begin"),
+        F.when(F.col("_words") < F.col("_size"), F.col("_words").cast("int")).alias("_cut"))
+    taken = with_row_id(docs).join(copies, "_row").orderBy("_position", "_begin")
+    whole = F.when(F.col("_cut").isNull(), F.col(text)).otherwise(first_words(F.col(text), F.col("_cut")))
+    return taken.withColumn(text, whole).select(*docs.columns)
