@@ -15,6 +15,7 @@ from halo.llm import (bpe_transducer, host_quality, personal_data, secret_scan,
                       shingle_join, source_mix, toxicity, vector_search)
 from halo.llm.columns import with_row_id
 from halo.llm.spans import count_of, written
+from halo.session import fresh_path
 from halo.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -57,10 +58,12 @@ def mixed_words(spark: SparkSession, base: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, base: str) -> DataFrame:
-    """Every document's place in 40 shards of near-equal bytes."""
-    return shards.shard_documents(read_table(spark, base, "documents"), 40).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"))
+    """Every document's place in 40 shards of near-equal bytes, read from the written shards."""
+    written_shards = shards.write_shards(read_table(spark, base, "documents"), fresh_path(spark, "document-shards"), 40)
+    text = F.coalesce("text", F.lit(""))
+    return written_shards.select(
+        "doc_id", (F.octet_length(text) + 16).cast("bigint").alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def document_personal_data(spark: SparkSession, base: str) -> DataFrame:

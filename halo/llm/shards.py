@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halo.llm.columns import running_total
+from halo.llm.columns import running_total, with_row_id
 from halo.operators.ordering import materialize
 
 KEY_BITS = 63
@@ -91,30 +91,27 @@ def shard_of(key: Column, borders: list[int], first: int = 0) -> Column:
         shard_of(key, borders[middle + 1:], first + middle + 1))
 
 
-def assign_shards(rows: DataFrame, shards: int, tolerance: float = 0.001) -> DataFrame:
-    """Add ``shard`` and ``slot`` to rows with ``key`` and ``size``.
-
-    ``slot`` numbers a shard's rows from 0 in key order, without gaps.  The
-    input is checkpointed, as it is read once per round.  An empty input gives
-    an empty result; with fewer rows than shards some shards stay empty.
-    """
-    keyed = materialize(rows.withColumn("_tie", F.monotonically_increasing_id()))
-    placed = keyed.withColumns({
-        "shard": shard_of(F.col("key"), find_borders(keyed, shards, tolerance)).cast("int"),
-        "_chunk": F.shiftright("key", KEY_BITS - 16), "_one": F.lit(1).cast("bigint")})
-    return running_total(placed, ["shard"], "_chunk", ["key", "_tie"], "_one", "slot").drop("_chunk", "_one", "_tie")
-
-
 def shard_documents(docs: DataFrame, shards: int = 40, id_column: str = "doc_id", text: str = "text",
                     overhead: int = 16, tolerance: float = 0.001) -> DataFrame:
-    """``(id, size, text_crc32, shard, slot)``: every document row in one of ``shards`` shards.
+    """The stored documents with all their columns, each with its ``shard`` and ``slot``.
 
-    ``size`` is the text's UTF-8 bytes plus ``overhead``; a null text has no
-    bytes and the checksum of an empty one.
+    Shards hold near-equal bytes; a document counts as its text's UTF-8 bytes
+    plus ``overhead``.  ``slot`` numbers a shard's documents from 0 in key order,
+    without gaps.  Only keys and sizes are read to find the borders; then the
+    documents are exchanged once.  With fewer documents than shards some stay empty.
     """
     value = F.coalesce(F.col(text), F.lit(""))
-    rows = docs.select(
-        F.col(id_column), (F.octet_length(value) + overhead).cast("bigint").alias("size"),
-        F.crc32(F.encode(value, "UTF-8")).alias("text_crc32"),
-        sort_key(value, F.col(id_column), F.monotonically_increasing_id()).alias("key"))
-    return assign_shards(rows, shards, tolerance).drop("key")
+    numbered = with_row_id(docs, "_tie")
+    keyed = numbered.withColumn("_key", sort_key(value, F.col(id_column), F.col("_tie")))
+    sizes = materialize(keyed.select(F.col("_key").alias("key"), (F.octet_length(value) + overhead).cast("bigint").alias("size")))
+    placed = keyed.withColumns({
+        "shard": shard_of(F.col("_key"), find_borders(sizes, shards, tolerance)).cast("int"),
+        "_chunk": F.shiftright("_key", KEY_BITS - 16), "_one": F.lit(1).cast("bigint")})
+    return running_total(placed, ["shard"], "_chunk", ["_key", "_tie"], "_one", "slot").drop("_key", "_tie", "_chunk", "_one")
+
+
+def write_shards(docs: DataFrame, path: str, shards: int = 40) -> DataFrame:
+    """Write the stored documents to ``path``, one folder per shard, and return the written table."""
+    placed = shard_documents(docs, shards)
+    placed.write.partitionBy("shard").parquet(path)
+    return docs.sparkSession.read.schema(placed.schema).parquet(path)
