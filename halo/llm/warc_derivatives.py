@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import json
 import re
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -27,14 +28,51 @@ TITLE = re.compile(r"<title\b[^<>]*>([^<]*)", re.I)
 LINK = re.compile(r"<a\b[^<>]*?\shref\s*=\s*[\"']?([^\"'\s<>]+)", re.I)
 CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
 
+CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
+
+
+def join_chunks(body: bytes) -> bytes:
+    """A body without its chunk sizes; one that was stored without them stays as it is."""
+    out, at = [], 0
+    while size := CHUNK_SIZE.match(body, at):
+        length = int(size[1], 16)
+        if not length:
+            return b"".join(out)
+        out.append(body[size.end():size.end() + length])
+        at = size.end() + length + 2
+    return b"".join(out) + body[at:]
+
+
+def decompress(body: bytes, coding: str) -> bytes:
+    """A gzip or deflate body's content, as far as it was stored; other bodies stay as they are."""
+    for window in (47, -15) if coding == "deflate" else (47,):  # with a gzip or zlib header, or with none
+        out, rest = [], body
+        try:
+            while rest:
+                stream = zlib.decompressobj(window)
+                out.append(stream.decompress(rest))
+                rest = stream.unused_data
+        except zlib.error:
+            pass  # no such stream, or other bytes after its end
+        if any(out):
+            return b"".join(out)
+    return body
+
 
 def split_response(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
-    """Status line, header fields in order, and body of an HTTP response."""
+    """Status line, header fields in order, and body of an HTTP response, with its transfer and content codings undone."""
     head, parted, body = block.partition(b"\r\n\r\n")
     if not parted or not head.startswith(b"HTTP/"):
         return "", [], block
     status, *lines = head.decode("latin-1").split("\r\n")
     fields = [(name.strip(), value.strip()) for name, _, value in (line.partition(":") for line in lines)]
+    codings = {kind: [c.strip().lower() for name, value in fields if name.lower() == kind for c in value.split(",")]
+               for kind in ("transfer-encoding", "content-encoding")}
+    for coding in codings["transfer-encoding"][::-1] + codings["content-encoding"][::-1]:
+        if coding == "chunked":
+            body = join_chunks(body)
+        elif coding in ("gzip", "x-gzip", "deflate"):
+            body = decompress(body, coding)
     return status, fields, body
 
 
