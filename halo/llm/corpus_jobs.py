@@ -11,9 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halo.llm import (bpe_transducer, host_quality, personal_data, secret_scan, shards,
-                      shingle_join, source_mix, toxicity, vector_search)
-from halo.llm.columns import with_row_id
+from halo.llm import (bpe_transducer, filter_audit, fingerprints, hard_negatives, host_quality, personal_data,
+                      secret_scan, shards, shingle_join, source_mix, toxicity, vector_search)
+from halo.llm.columns import with_row_id, words_of
 from halo.llm.spans import count_of, written
 from halo.session import fresh_path
 from halo.sources.tables import read_table
@@ -94,3 +94,24 @@ def document_tokens(spark: SparkSession, base: str) -> DataFrame:
     """Token count of every document, with digests of its token ids and of their decoding."""
     docs = read_table(spark, base, "documents").select("doc_id", "text")
     return bpe_transducer.round_trip_digests(docs, read_vocabulary()).select("doc_id", "digests.*")
+
+
+def embedding_hard_negatives(spark: SparkSession, base: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; every seventh vector is relabelled, as a noisy labeller would."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = hard_negatives.labelled_vectors(read_table(spark, base, "embeddings"), "vec_id", "embedding", label)
+    return hard_negatives.mine_hard_negatives(vectors, vectors.where(F.col("id") % 100 == 0))
+
+
+def document_filter_audit(spark: SparkSession, base: str) -> DataFrame:
+    """What each of five text filters removes from every source, in all 120 orders of the filters."""
+    labels = read_table(spark, base, "labels").groupBy("doc_id").agg(
+        F.max((F.col("quality") == 1).cast("int")).alias("good"), F.max((F.col("toxic") == 1).cast("int")).alias("toxic"))
+    docs = read_table(spark, base, "documents").select(
+        "doc_id", F.coalesce("source", F.lit("")).alias("part"), F.coalesce("text", F.lit("")).alias("text"))
+    return filter_audit.audit_documents(docs, labels)
+
+
+def fingerprint_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents whose 64-bit fingerprints differ in at most four bits, directly or in steps."""
+    return fingerprints.similar_by_fingerprint(read_table(spark, base, "documents"), radius=4)
