@@ -32,13 +32,14 @@ class Node(NamedTuple):
     passed: Node | None = None
     failed: Node | None = None
 
-    def branches(self) -> tuple[Node, Node]:
-        return self.passed or EMPTY, self.failed or EMPTY
-
 
 EMPTY = Node((0,) * len(TALLIES))  # shared by all branches without documents
 
 
+def _branches(node: Node) -> tuple[Node, Node]:
+    return node.passed or EMPTY, node.failed or EMPTY
+
+
 def _join(passed: Node, failed: Node) -> Node:
     if passed is failed is EMPTY:
         return EMPTY
@@ -54,12 +55,12 @@ def diagram(counts: Mapping[int, tuple[int, ...]], filters: int, mask: int = 0,
 
 def swap_levels(node: Node, level: int) -> Node:
     """The same documents with the filters of ``level`` and ``level + 1`` in the other order."""
-    passed, failed = node.branches()
+    passed, failed = _branches(node)
     if node is EMPTY:
         return node
     if level:
         return Node(node.weight, swap_levels(passed, level - 1), swap_levels(failed, level - 1))
-    return Node(node.weight, *map(_join, passed.branches(), failed.branches()))
+    return Node(node.weight, *map(_join, _branches(passed), _branches(failed)))
 
 
 def adjacent_swaps(n: int) -> Iterator[int]:
@@ -88,7 +89,7 @@ def audit_steps(counts: Mapping[int, tuple[int, ...]], filters: str) -> list[tup
     while True:
         node = root
         for step, name in enumerate(order, 1):
-            node, out = node.branches()
+            node, out = _branches(node)
             removed, good, toxic = out.weight
             total[name] += removed
             steps.append(("".join(order), step, node.weight[0], removed, fails[name] - removed, alone[name], good, toxic, name))
