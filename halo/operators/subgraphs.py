@@ -1,4 +1,4 @@
-"""Structure inside and around neighborhoods: induced edges, triangles, hops.
+"""Structure inside neighborhoods: induced edges and triangles.
 
 These go beyond the star edges of a neighborhood.  They take long-form
 ``members(center, member)`` and the undirected simple edge set ``(u, v)``
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halo.operators.pairs import pairs_within_groups
-from halo.operators.triangles import degrees, oriented_edges
+from halo.operators.triangles import oriented_edges
 
 
 def induced_oriented(members: DataFrame, simple: DataFrame, oriented: DataFrame | None = None) -> DataFrame:
@@ -58,94 +58,6 @@ def neighborhood_triangles(members: DataFrame, simple: DataFrame) -> DataFrame:
                     F.coalesce("through_center", F.lit(0)).cast("bigint").alias("through_center")))
 
 
-def neighbor_pairs(simple: DataFrame) -> DataFrame:
-    """``(x, y)``: both directions of every simple edge."""
-    return simple.select(F.inline(F.array(
-        F.struct(F.col("u").alias("x"), F.col("v").alias("y")),
-        F.struct(F.col("v").alias("x"), F.col("u").alias("y")))))
-
-
-def k_hop_frontiers(centers: DataFrame, simple: DataFrame, k: int) -> DataFrame:
-    """``(center, hop, vertex)``: vertices first reached at each hop 1..k.
-
-    Plain frontier expansion: each round joins the frontier with the
-    adjacency and removes everything reached before.  Its cost is the sum of
-    the frontier's degrees, so it suits graphs without hubs; see
-    :func:`two_hop_sizes` for the hub-aware count.
-    """
-    adj = neighbor_pairs(simple)
-    seen = centers.select("center", F.col("center").alias("vertex"))
-    frontier = seen
-    rounds = []
-    for hop in range(1, k + 1):
-        nxt = (frontier.join(adj, frontier.vertex == adj.x).select("center", F.col("y").alias("vertex"))
-               .distinct().join(seen, ["center", "vertex"], "left_anti"))
-        rounds.append(nxt.withColumn("hop", F.lit(hop)))
-        seen = seen.unionByName(nxt)
-        frontier = nxt
-    out = rounds[0]
-    for r in rounds[1:]:
-        out = out.unionByName(r)
-    return out.select("center", "hop", "vertex")
-
-
-def two_hop_sizes(centers: DataFrame, simple: DataFrame, hot_degree: int) -> DataFrame:
-    """``(center, hop1, hop2)``: vertices at distance exactly 1 and 2.
-
-    ``centers(center)`` lists the centers to report; each gets one row.
-
-    Neighbors are split into hot ones (degree above ``hot_degree``) and light
-    ones.  With ``A`` the union of the hot neighbors' neighborhoods and ``B``
-    that of the light ones, the 2-hop count is ``|A - N[c]| + |B - A - N[c]|``:
-
-    * ``B`` is expanded pair by pair (at most ``hot_degree`` rows per light
-      neighbor), and membership in ``A`` is a semi-join on the hot
-      adjacency;
-    * ``|A|`` is computed once per distinct set of hot neighbors, not once
-      per center, so a hub next to most centers is expanded once.
-
-    Every step is a join or a partially aggregated distinct count.
-    """
-    adj = neighbor_pairs(simple)
-    deg = degrees(simple)
-    hot = deg.where(F.col("degree") > hot_degree).select(F.col("vertex_id").alias("h"))
-    n1 = centers.join(adj, centers.center == adj.x).select("center", F.col("y").alias("y"))
-    hop1 = n1.groupBy("center").agg(F.count(F.lit(1)).alias("hop1"))
-    closed = n1.unionByName(centers.select("center", F.col("center").alias("y")))
-    hot_n = n1.join(hot, n1.y == hot.h, "left_semi").select("center", F.col("y").alias("h"))
-    light_n = n1.join(hot, n1.y == hot.h, "left_anti")
-    hot_adj = adj.join(hot, adj.x == hot.h, "left_semi").select(F.col("x").alias("h"), F.col("y").alias("z"))
-
-    # z reachable through a hot neighbor of c: some (c, h) with (h, z) an edge.
-    def in_a(pairs: DataFrame) -> DataFrame:
-        via = pairs.join(hot_adj, "z").select("center", "z", "h")
-        return via.join(hot_n, ["center", "h"], "left_semi").select("center", "z").distinct()
-
-    # |B - A - N[c]|: light expansion minus what hot neighbors reach or c already has.
-    step = adj.select(F.col("x").alias("y"), F.col("y").alias("z"))
-    b = (light_n.join(step, "y").select("center", "z").distinct()
-         .join(closed.withColumnRenamed("y", "z"), ["center", "z"], "left_anti"))
-    b_only = b.join(in_a(b), ["center", "z"], "left_anti").groupBy("center").agg(
-        F.count(F.lit(1)).alias("b_only"))
-
-    # |A| per distinct hot-neighbor set, then minus the members of N[c] inside A.
-    sets = hot_n.groupBy("center").agg(F.sort_array(F.collect_list("h")).alias("hs"))
-    union_size = (sets.select("hs").distinct().select("hs", F.explode("hs").alias("h")).join(hot_adj, "h")
-                  .select("hs", "z").distinct().groupBy("hs").agg(F.count(F.lit(1)).alias("a_size")))
-    a_total = sets.join(union_size, "hs", "left").select(
-        "center", F.coalesce("a_size", F.lit(0)).alias("a_size"))
-    a_closed = in_a(closed.withColumnRenamed("y", "z")).groupBy("center").agg(
-        F.count(F.lit(1)).alias("a_in_closed"))
-
-    c = F.coalesce
-    return (centers.select("center").distinct().join(hop1, "center", "left")
-            .join(b_only, "center", "left").join(a_total, "center", "left")
-            .join(a_closed, "center", "left")
-            .select("center", c("hop1", F.lit(0)).cast("bigint").alias("hop1"),
-                    (c("b_only", F.lit(0)) + c("a_size", F.lit(0)) - c("a_in_closed", F.lit(0)))
-                    .cast("bigint").alias("hop2")))
-
-
 def approx_distinct_members(members: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Estimated number of distinct member ids over all neighborhoods.
 

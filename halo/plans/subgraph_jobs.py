@@ -7,11 +7,10 @@ neighborhood of the mutual graph.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from halo.operators import subgraphs as sg
+from halo.operators.hops import hop_sizes
 from halo.plans.accounts import ACCOUNT_GRAPH_SQL, account_graph
 from halo.sources.tables import read_table, simple_undirected_edges
 
@@ -53,19 +52,19 @@ SELECT c.center, coalesce(t, 0)::BIGINT AS triangles, coalesce(tc, 0)::BIGINT AS
 FROM (SELECT DISTINCT center FROM members) c LEFT JOIN per USING (center)"""
 
 
+def _hop_sizes(spark: SparkSession, base: str, k: int) -> DataFrame:
+    """Vertices first reached at each hop from each center with an edge."""
+    return hop_sizes(account_graph(spark, base).star.select("center"), _simple(spark, base), k)
+
+
 def k_hop_sizes(spark: SparkSession, base: str) -> DataFrame:
-    """Vertices first reached at hop 1 and hop 2 from each center with an edge.
+    """How many vertices lie one and two hops from each center."""
+    return _hop_sizes(spark, base, 2)
+
 
-    Vertices of degree above ``sqrt(2m)`` count as hot; there are at most
-    ``sqrt(2m)`` of them, and their neighborhoods are expanded once per
-    distinct set of hot neighbors (see the operator).
-    """
-    g = account_graph(spark, base)
-    simple = _simple(spark, base)
-    m = simple.count()
-    hot = max(64, int(math.sqrt(2 * max(m, 1))))
-    centers = g.star.select("center").distinct()
-    return sg.two_hop_sizes(centers, simple, hot)
+def k_hop_sizes_k3(spark: SparkSession, base: str) -> DataFrame:
+    """How many vertices lie one, two and three hops from each center."""
+    return _hop_sizes(spark, base, 3)
 
 
 K_HOP_SQL = "WITH " + ACCOUNT_GRAPH_SQL + SIMPLE_SQL + """,
@@ -81,6 +80,20 @@ SELECT cs.center, coalesce(h1.n, 0)::BIGINT AS hop1, coalesce(h2.n, 0)::BIGINT A
 FROM cs LEFT JOIN h1 USING (center) LEFT JOIN h2 USING (center)"""
 
 
+K_HOP3_SQL = "WITH " + ACCOUNT_GRAPH_SQL + SIMPLE_SQL + """,
+adj AS (SELECT u AS x, v AS y FROM simple UNION ALL SELECT v, u FROM simple),
+h0 AS (SELECT DISTINCT center, center AS y FROM star),
+n1 AS (SELECT center, adj.y FROM h0 JOIN adj ON x = h0.y),
+n2 AS (SELECT DISTINCT center, adj.y FROM n1 JOIN adj ON x = n1.y),
+h2 AS (SELECT * FROM n2 EXCEPT (SELECT * FROM n1 UNION ALL SELECT * FROM h0)),
+n3 AS (SELECT DISTINCT center, adj.y FROM h2 JOIN adj ON x = h2.y),
+h3 AS (SELECT * FROM n3 EXCEPT (SELECT * FROM n2 UNION ALL SELECT * FROM n1 UNION ALL SELECT * FROM h0)),
+found AS (SELECT center, 1 AS hop FROM n1 UNION ALL SELECT center, 2 FROM h2 UNION ALL SELECT center, 3 FROM h3)
+SELECT h0.center, count(*) FILTER (WHERE hop = 1)::BIGINT AS hop1, count(*) FILTER (WHERE hop = 2)::BIGINT AS hop2,
+       count(*) FILTER (WHERE hop = 3)::BIGINT AS hop3
+FROM h0 LEFT JOIN found USING (center) GROUP BY h0.center"""
+
+
 def approx_member_count(spark: SparkSession, base: str) -> DataFrame:
     """Estimated number of distinct vertices in at least one neighborhood."""
     return sg.approx_distinct_members(account_graph(spark, base).members)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import random
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,6 +15,7 @@ CASES = [
     (sj.induced_neighborhood_edges, sj.INDUCED_EDGES_SQL),
     (sj.neighborhood_triangles, sj.NEIGHBORHOOD_TRIANGLES_SQL),
     (sj.k_hop_sizes, sj.K_HOP_SQL),
+    (sj.k_hop_sizes_k3, sj.K_HOP3_SQL),
 ]
 
 
@@ -27,22 +26,6 @@ def test_matches_sql(spark, folder, job, sql):
     assert_matches_sql(job(spark, base), base, sql)
 
 
-def test_two_hop_agrees_with_frontier_expansion(spark):
-    rng = random.Random(11)
-    # A hub (0) linked to most vertices, a second hot vertex (1), and random light edges.
-    pairs = [(0, v) for v in range(2, 400) if rng.random() < 0.8]
-    pairs += [(1, v) for v in range(2, 400) if rng.random() < 0.3]
-    pairs += [(rng.randrange(2, 400), rng.randrange(2, 400)) for _ in range(600)]
-    simple = simple_undirected_edges(spark.createDataFrame(pairs, "src bigint, dst bigint"))
-    centers = spark.createDataFrame([(c,) for c in range(0, 400, 7)] + [(1,)], "center bigint")
-    want = {}
-    for r in sg.k_hop_frontiers(centers, simple, 2).groupBy("center", "hop").count().collect():
-        want.setdefault(r[0], [0, 0])[r[1] - 1] = r[2]
-    for hot in (5, 40, 10**9):
-        got = {r[0]: [r[1], r[2]] for r in sg.two_hop_sizes(centers, simple, hot).collect()}
-        assert {c: v for c, v in got.items() if v != [0, 0]} == want
-
-
 def test_approx_member_count_close(spark):
     base = sf("sf0.01")
     exact = acc.closed_neighborhoods(spark, base).select("member").distinct().count()
