@@ -8,19 +8,17 @@ capacity stands alone.  Batch ids are dense from 0.  With ``keys``, every
 key (graph) is batched on its own, from batch 0.
 
 Each boundary depends on the previous one, but the only state crossing a row
-is the open batch's fill, and fills above the capacity all behave alike.  So
-the fills are ``0..capacity`` plus ``capacity + 1`` for "no open batch" (the
-start state).  The job runs in three passes over range-partitioned blocks:
-
-1. per block, in parallel: for every entry fill, the exit fill and the
-   number of batches opened (the block's transfer table);
-2. one small task chains the transfer tables in block order, giving each
-   block its true entry fill and first batch id; its input has
-   ``blocks * (capacity + 2)`` rows however many rows are batched;
+is the open batch's fill; fills above the capacity all mean that the next row
+opens a batch.  For every row, a jump table holds the first row of the next batch
+if a batch starts there; running sums give it for all rows at once.  Following
+the jumps, doubled in each round, marks the rows that open batches.  The job runs
+in three passes over range-partitioned blocks:
+
+1. per block, in parallel: for every row at which the first batch of the block
+   may start, the fills that lead there, the fill at the end and the batches opened;
+2. one small task chains these tables in block order, giving each block its true
+   entry fill and first batch id; a block's table has at most ``capacity + 2`` rows;
 3. per block, in parallel: assign the batch ids from the entry state.
-
-Rows reach Python workers one Arrow batch at a time; a block is never held
-whole in memory.
 """
 
 from __future__ import annotations
@@ -37,143 +35,125 @@ from halo.operators.ordering import block_offsets, ordered_blocks
 
 DEFAULT_CAPACITY = 100
 
-_TRANSFER_SCHEMA = T.StructType([
-    T.StructField("_blk", T.LongType()),
-    T.StructField("s", T.LongType()),
-    T.StructField("exit_fill", T.LongType()),
-    T.StructField("opens", T.LongType()),
-    T.StructField("first_key", T.StringType()),
-    T.StructField("last_key", T.StringType()),
-    T.StructField("single", T.BooleanType()),
-    T.StructField("last_exit", T.LongType()),
-    T.StructField("last_opens", T.LongType()),
-])
-
-
-class _BlockTransfer:
-    """Runs one block for every entry fill at once."""
-
-    def __init__(self, cap: int):
-        self.cap = cap
-        self.fills = np.arange(cap + 2, dtype=np.int64)
-        self.opens = np.zeros(cap + 2, dtype=np.int64)
-        self.first_key = None
-        self.key = None
-        self.single = True
-        self.converged = False
-        self.fill = cap + 1  # scalar fill once all entry fills agree, or in later keys
-        self.count = 0  # batches opened in the scalar phase
-        self.rows = 0
-
-    def step(self, key: str, w: int) -> None:
-        cap = self.cap
-        if self.first_key is None:
-            self.first_key = self.key = key
-        if key != self.key:
-            if self.single and self.converged:
-                self.opens = self.opens + self.count
-                self.fills[:] = self.fill
-            self.single = False
-            self.key = key
-            self.fill, self.count = cap + 1, 0
-        if self.single and not self.converged:
-            new = self.fills + w > cap
-            self.opens += new
-            self.fills = np.minimum(np.where(new, w, self.fills + w), cap + 1)
-            self.rows += 1
-            if self.rows % 32 == 0 and (self.fills == self.fills[0]).all():
-                self.converged = True
-                self.fill, self.count = int(self.fills[0]), 0
-            return
-        if self.fill + w > cap:
-            self.count += 1
-            self.fill = min(w, cap + 1)
-        else:
-            self.fill += w
-
-    def result(self, blk: int) -> pd.DataFrame:
-        cap = self.cap
-        if self.single:
-            if self.converged:
-                exit_fill = np.full(cap + 2, self.fill, dtype=np.int64)
-                opens = self.opens + self.count
-            else:
-                exit_fill, opens = self.fills, self.opens
-            last_exit, last_opens = -1, -1
-        else:
-            exit_fill, opens = self.fills, self.opens
-            last_exit, last_opens = self.fill, self.count
-        n = cap + 2
-        return pd.DataFrame({
-            "_blk": np.full(n, blk, dtype=np.int64), "s": np.arange(n, dtype=np.int64),
-            "exit_fill": exit_fill, "opens": opens,
-            "first_key": [self.first_key] * n, "last_key": [self.key] * n,
-            "single": [self.single] * n,
-            "last_exit": np.full(n, last_exit, dtype=np.int64),
-            "last_opens": np.full(n, last_opens, dtype=np.int64),
-        })
+_TRANSFER_SCHEMA = "_blk long, least_fill long, exit_fill long, opens long, first_key string, last_key string"
+
+
+def _jump_table(weights: np.ndarray, keys: np.ndarray, cap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Weight up to each row, the end of its key's rows, and the next batch's first row if a batch starts at it."""
+    total = np.cumsum(weights)
+    bounds = np.append(np.flatnonzero(keys[1:] != keys[:-1]) + 1, len(keys))
+    ends = np.repeat(bounds, np.diff(bounds, prepend=0))
+    after = np.searchsorted(total, total - weights + cap, side="right")
+    return total, ends, np.clip(after, np.arange(1, len(keys) + 1), ends)
+
+
+def _first_opened(total: np.ndarray, end: int, fill: int, cap: int) -> int:
+    """First row that does not fit a batch already filled to ``fill``; ``end`` if the key's rows all fit."""
+    return 0 if fill > cap else min(int(np.searchsorted(total, cap - fill, side="right")), end)
+
+
+def _opened(jumps: np.ndarray, first: int) -> np.ndarray:
+    """Which rows open a batch when row ``first`` does."""
+    n = len(jumps)
+    opened = np.zeros(n + 1, dtype=bool)
+    opened[first] = True
+    jumps = np.append(jumps, n)
+    while True:
+        opened[jumps[opened]] = True
+        if jumps[first] == n:
+            return opened[:n]
+        jumps = jumps[jumps]
+
+
+def _block_transfer(weights: np.ndarray, keys: np.ndarray, cap: int) -> pd.DataFrame:
+    """How a block's entry fill decides its exit fill and the batches opened.
+
+    A row holds for entry fills from ``least_fill`` up to the next row's; where no
+    batch is opened, ``exit_fill`` is what the block adds.  A block that ends with
+    another key than it starts with has one row, about the last key.
+    """
+    total, ends, jumps = _jump_table(weights, keys, cap)
+    n = len(weights)
+    last, opens, ahead = np.arange(n), np.ones(n, dtype=np.int64), jumps.copy()
+    start = 0 if ends[0] == n else int(ends[ends < n].max())
+    while len(more := np.flatnonzero(ahead < n)):
+        to = ahead[more]
+        opens[more], last[more], ahead[more] = opens[more] + opens[to], last[to], ahead[to]
+    exits = np.minimum(total[-1] - total[last] + weights[last], cap + 1)
+    if start:
+        table = pd.DataFrame({"least_fill": [0], "exit_fill": exits[[start]], "opens": opens[[start]]})
+    else:
+        reach = min(int(np.searchsorted(total, cap, side="right")) + 1, n)
+        table = pd.DataFrame({"least_fill": np.maximum(cap + 1 - total[:reach], 0), "exit_fill": exits[:reach], "opens": opens[:reach]})
+        if total[-1] <= cap:
+            table.loc[n] = [0, total[-1], 0]
+        table = table.drop_duplicates("least_fill").iloc[::-1]
+        table = table[(table["opens"] == 0) | (table[["exit_fill", "opens"]].diff() != 0).any(axis=1)]
+    return table.assign(first_key=keys[0], last_key=keys[-1])
+
+
+def _blocks_of(frame: pd.DataFrame) -> Iterator[tuple[int, pd.DataFrame]]:
+    yield from frame.groupby("_blk", sort=False)
 
 
 def _transfer_fn(cap: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        blk, state = None, None
-        for pdf in batches:
-            for b, key, w in zip(pdf["_blk"].to_numpy(), pdf["_key"].to_numpy(), pdf["_w"].to_numpy()):
-                if b != blk:
-                    if state is not None:
-                        yield state.result(blk)
-                    blk, state = b, _BlockTransfer(cap)
-                state.step(key, int(w))
-        if state is not None:
-            yield state.result(blk)
+        def finished() -> pd.DataFrame:
+            keys, weights = map(np.concatenate, zip(*parts))
+            table = _block_transfer(weights, keys, cap)
+            table.insert(0, "_blk", blk)
+            return table
+
+        blk, parts = None, []
+        for batch in batches:
+            for at, rows in _blocks_of(batch):
+                if at != blk and parts:
+                    yield finished()
+                    parts = []
+                blk = at
+                parts.append((rows["_key"].to_numpy(), np.minimum(rows["_w"].to_numpy(), cap + 1)))
+        if parts:
+            yield finished()
     return run
 
 
 def _chain_fn(cap: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        key, fill, base = None, cap + 1, 0
-        for blk, g in pdf.sort_values(["_blk", "s"]).groupby("_blk", sort=True):
-            g = g.set_index("s")
-            first = g.iloc[0]
-            if first["first_key"] == key:
-                s, b = fill, base
-            else:
-                s, b = cap + 1, 0
-            out.append((blk, s, b))
-            if bool(first["single"]):
-                key, fill, base = first["first_key"], int(g.at[s, "exit_fill"]), b + int(g.at[s, "opens"])
-            else:
-                key, fill, base = first["last_key"], int(first["last_exit"]), int(first["last_opens"])
+    def run(tables: pd.DataFrame) -> pd.DataFrame:
+        out, key, fill, base = [], None, cap + 1, 0
+        for blk, table in tables.sort_values(["_blk", "least_fill"]).groupby("_blk"):
+            if table["first_key"].iloc[0] != key:
+                fill, base = cap + 1, 0
+            out.append((blk, fill, base))
+            row = table.iloc[table["least_fill"].searchsorted(fill, side="right") - 1]
+            same = row["first_key"] == row["last_key"]
+            fill = int(row["exit_fill"]) + (0 if row["opens"] else fill)
+            key, base = row["last_key"], int(row["opens"]) + (base if same else 0)
         return pd.DataFrame(out, columns=["_blk", "_entry_fill", "_entry_base"])
     return run
 
 
 def _assign_fn(cap: int, out_col: str, columns: list[str]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        blk, key, fill, count = None, None, cap + 1, 0
-        for pdf in batches:
-            ids = np.empty(len(pdf), dtype=np.int64)
-            bl = pdf["_blk"].to_numpy()
-            ks = pdf["_key"].to_numpy()
-            ws = pdf["_w"].to_numpy()
-            ef = pdf["_entry_fill"].to_numpy()
-            eb = pdf["_entry_base"].to_numpy()
-            for i in range(len(pdf)):
-                if bl[i] != blk:
-                    blk, key, fill, count = bl[i], ks[i], int(ef[i]), int(eb[i])
-                elif ks[i] != key:
-                    key, fill, count = ks[i], cap + 1, 0
-                w = int(ws[i])
-                if fill + w > cap:
-                    count += 1
-                    fill = min(w, cap + 1)
-                else:
-                    fill += w
-                ids[i] = count - 1
-            res = pdf[columns].copy()
-            res[out_col] = ids
-            yield res
+        blk, key, fill, count = None, None, cap + 1, 0  # count: batches opened for the key so far
+        for batch in batches:
+            for at, rows in _blocks_of(batch):
+                keys, weights = rows["_key"].to_numpy(), np.minimum(rows["_w"].to_numpy(), cap + 1)
+                if at != blk:
+                    fill, count = int(rows["_entry_fill"].iloc[0]), int(rows["_entry_base"].iloc[0])
+                elif keys[0] != key:
+                    fill, count = cap + 1, 0
+                blk, key = at, keys[-1]
+                total, ends, jumps = _jump_table(weights, keys, cap)
+                opened = _opened(jumps, _first_opened(total, ends[0], fill, cap))
+                so_far = np.cumsum(opened)
+                starts = np.concatenate(([0], ends[:-1][ends[:-1] != ends[1:]]))
+                base = np.repeat(so_far[starts] - 1, np.diff(np.append(starts, len(keys))))
+                base[:ends[0]] = -count
+                ids = so_far - base - 1
+                last = np.flatnonzero(opened)[-1:]
+                fill = int(total[-1]) + (int((weights - total)[last[0]]) if len(last) else fill)
+                fill, count = min(fill, cap + 1), int(ids[-1]) + 1
+                yield rows[columns].assign(**{out_col: ids})
     return run
 
 

@@ -1,9 +1,9 @@
 """How many vertices lie 1, 2, ... k hops from each of many centers.
 
 All centers are searched at once.  A vertex carries bitmaps of the centers that
-have reached it, 1,024 centers to a row, and each hop passes the newly set bits
+have reached it, 512 centers to a row, and each hop passes the newly set bits
 on to the neighbors and combines them with a bitwise or.  A vertex with very
-many links is thus expanded once for 1,024 centers, not once for each.
+many links is thus expanded once for 512 centers, not once for each.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from halo.operators.ordering import materialize, number_rows
 from halo.operators.triangles import endpoint_pairs
 
-WORDS = 16
+WORDS = 8
 WORD_BITS = 64
 BLOCK = WORDS * WORD_BITS
 

@@ -47,6 +47,16 @@ def test_random_lists_many_blocks_and_keys(spark):
         assert got == expected
 
 
+@pytest.mark.parametrize("capacity", [0, 1, 7, 1000, 10**12])
+def test_any_capacity(spark, capacity):
+    """Blocks of many rows, so that batches run across worker batches and blocks."""
+    rng = random.Random(capacity)
+    weights = [rng.choice([0, 0, 1, 2, 3, 8, 400, 10**11, 10**13]) for _ in range(30_000)]
+    df = spark.createDataFrame(list(enumerate(weights)), "pos bigint, weight bigint")
+    out = capacity_batches(df, ["pos"], capacity=capacity, blocks=3).select("pos", "batch_id")
+    assert [r[1] for r in sorted(out.collect())] == next_fit_sequential(weights, capacity)
+
+
 def test_negative_weight_fails(spark):
     df = spark.createDataFrame([(0, 5), (1, -1)], "pos bigint, weight bigint")
     with pytest.raises(Exception):
