@@ -22,10 +22,12 @@ from halo.operators.batching import capacity_batches
 from halo.operators.circles import triangle_circles
 from halo.operators.compute import map_subgraphs
 from halo.operators.graph import CenteredGraph
+from halo.operators.ordering import materialize
 from halo.plans.batch_plans import neighborhood_table
 from halo.plans.compute_jobs import DESCRIBE_SCHEMA, describe_neighborhood
 from halo.session import fresh_path
 from halo.sources import ego_files as ef
+from halo.sources import ego_networks as en
 from halo.sources.tables import read_table, simple_undirected_edges
 
 GRAPH = ef.GRAPH
@@ -75,6 +77,21 @@ def _tables(spark, base, write: bool = True) -> EgoTables:
     return load_ego_tables(lines_table(spark, base), out)
 
 
+def clean_networks(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Copy the valid ego networks below ``source`` to ``target`` as clean file sets; return the lines written.
+
+    Names are deduplicated and numbered anew, flags are 0 or 1, and numbers are
+    parted by single spaces.  Both folders hold one folder per dataset.
+    """
+    en.register(spark)
+    lines = materialize(spark.read.format(en.FORMAT).load(source))
+    tables = load_ego_tables(lines, fresh_path(spark, "ego_tables"), bidirectional=())
+    valid = ef.accepted_lines(lines, tables.accepted)
+    en.write_networks(en.rendered_networks(
+        ef.parse_feature_names(valid), tables.vertices, ef.parse_edge_lines(valid)), target)
+    return spark.read.format(en.FORMAT).option("strict", "true").load(target).select("dataset", "file_name", "line")
+
+
 def discover_egos(spark: SparkSession, base: str) -> DataFrame:
     """Ego ids present in each folder."""
     return ef.discover_egos(lines_table(spark, base))
