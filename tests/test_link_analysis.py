@@ -8,11 +8,13 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from halo.operators.cores import core_numbers
 from halo.operators.influence import walk_scores
+from halo.operators.paths import reached_by_pattern
 from halo.operators.suggestions import suggest_links
 from halo.plans import link_analysis as la
 from halo.sources.tables import simple_undirected_edges
-from tests.conftest import assert_matches_sql, sf
+from tests.conftest import assert_matches_sql, rows_of, sf
 
 
 def solved(vertices, edges, damping=0.85):
@@ -90,3 +92,72 @@ def test_suggestions_do_not_depend_on_what_counts_as_hot(spark, hot_degree):
         simple_undirected_edges(spark.createDataFrame(pairs, "src bigint, dst bigint")),
         spark.createDataFrame([(v,) for v in allowed], "candidate bigint"), 4, hot_degree).collect()
     assert len(got) == len(want) and set(map(tuple, got)) == want
+
+
+def peeled(edges, vertices):
+    """Core numbers by removing the vertex with the fewest neighbors again and again."""
+    near = defaultdict(set)
+    for a, b in edges:
+        if a != b:
+            near[a].add(b)
+            near[b].add(a)
+    left, depth, found = set(vertices), 0, {}
+    while left:
+        v = min(left, key=lambda v: len(near[v] & left))
+        depth = max(depth, len(near[v] & left))
+        found[v] = depth
+        left.remove(v)
+    return found
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_account_core_numbers(spark, folder):
+    base = sf(folder)
+    links = {(r["src"], r["dst"]) for r in spark.read.parquet(f"{base}/links.parquet").collect()}
+    ids = {r["account_id"] for r in spark.read.parquet(f"{base}/accounts.parquet").collect()} | {v for p in links for v in p} - {None}
+    if folder == "odd":  # too large to peel here: check what defines core numbers up to a common shift
+        got = dict(map(tuple, la.account_core_numbers(spark, base).collect()))
+        near = defaultdict(set)
+        for a, b in links:
+            if b is not None and a != b:
+                near[a].add(b)
+                near[b].add(a)
+        assert got.keys() == ids
+        assert all(sum(got[w] >= got[v] for w in near[v]) >= got[v] and sum(got[w] > got[v] for w in near[v]) <= got[v] for v in got)
+    else:
+        assert dict(map(tuple, la.account_core_numbers(spark, base).collect())) == peeled([p for p in links if p[1] is not None], ids)
+
+
+def test_core_numbers_of_small_graphs(spark):
+    clique = [(a, b) for a in range(5) for b in range(a)]
+    tail = [(4, 5), (5, 6), (6, 7)]
+    star = [(10, v) for v in range(11, 60)]
+    simple = simple_undirected_edges(spark.createDataFrame(clique + tail + star, "src bigint, dst bigint"))
+    assert dict(map(tuple, core_numbers(simple).collect())) == {**{v: 4 for v in range(5)}, 5: 1, 6: 1, 7: 1, **{v: 1 for v in range(10, 60)}}
+    assert core_numbers(simple.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_labelled_paths(spark, folder):
+    base = sf(folder)
+    assert_matches_sql(la.labelled_paths(spark, base), base, la.LABELLED_PATHS_SQL)
+
+
+@pytest.mark.parametrize("pattern", [[("a", False)], [("a", True), ("b", True)], [("a", False), ("b", True), ("a", False)]])
+def test_patterns_against_longer_and_longer_walks(spark, pattern):
+    pick = random.Random(len(pattern))
+    edges = {(pick.randrange(30), pick.randrange(30), pick.choice(["a", "b", "A", None])) for _ in range(90)}
+    starts = [3, 5, 8, 8, 99]
+    want, places = {}, {(s, 0, s) for s in starts}
+    for length in range(1, 70):
+        places = {(dst, done + step, start) for v, done, start in places for src, dst, label in edges if src == v
+                  for step in (0, 1) if label and (done < len(pattern) and step and pattern[done][0] == label
+                                                   or done and not step and pattern[done - 1] == (label, True))}
+        for v, done, start in sorted(places):
+            if done == len(pattern):
+                want.setdefault(v, (length, start))
+                if want[v][0] == length:
+                    want[v] = min(want[v], (length, start))
+    got = reached_by_pattern(spark.createDataFrame([(s,) for s in starts], "start bigint"),
+                             spark.createDataFrame(list(edges), "src bigint, dst bigint, label string"), pattern)
+    assert rows_of(got) == sorted([(v, *best) for v, best in want.items()], key=repr)
