@@ -137,9 +137,27 @@ def parse_ego_features(lines: DataFrame, dicts: DataFrame | None = None) -> Data
             .select("dataset", "ego_id", _decode(F.col("names"), F.col("_t"), 0).alias("attrs")))
 
 
-def validate_ego_files(lines: DataFrame, entries: DataFrame | None = None) -> DataFrame:
-    """Every violation of every discovered file set: ``(dataset, ego_id, file_name, line_no, rule)``."""
-    fs = file_sets(lines, entries)
+def line_facts(lines: DataFrame) -> DataFrame:
+    """``(dataset, ego_id, file_name, kind, line_no, size, first, rule)``: what the rules need to know of each line.
+
+    ``rule`` is set where the line alone breaks one; ``size`` counts its tokens
+    and ``first`` is the first as an integer.  Lines that no rule can concern any
+    more are left out, among them all well-formed edge lines.
+    """
+    t = ego_lines(lines).withColumn("_t", tokens(F.col("line")))
+    kind, size = F.col("kind"), F.size("_t")
+    rule = (
+        F.when((kind == "featnames")
+               & (F.substring_index("line", " ", 1) != (F.col("line_no") - 1).cast("string")), "numbering")
+        .when((kind != "featnames") & ~all_integers(F.col("_t")), "not_integer")
+        .when((kind == "edges") & (size != 2), "arity")
+    )
+    facts = t.select(*GRAPH, "file_name", "kind", "line_no", size.alias("size"), to_long(F.col("_t")[0]).alias("first"), rule.alias("rule"))
+    return facts.where(F.col("rule").isNotNull() | F.col("kind").isin("feat", "egofeat"))
+
+
+def violations_of(sets: DataFrame, facts: DataFrame) -> DataFrame:
+    """Every violation, given all file sets (:func:`file_sets`) and the facts of all their lines."""
     ego_text = F.col("ego_id").cast("string")
 
     def file_rule(kind: str, rule: str, broken) -> Column:
@@ -153,34 +171,26 @@ def validate_ego_files(lines: DataFrame, entries: DataFrame | None = None) -> Da
         file_rule("edges", "missing_file", F.col("n_edges") == 0),
         file_rule("egofeat", "egofeat_lines", F.col("n_egofeat") != 1),
     )
-    file_rules = (fs.select(*GRAPH, F.inline(F.filter(checks, lambda r: r["broken"])))
+    file_rules = (sets.select(*GRAPH, F.inline(F.filter(checks, lambda r: r["broken"])))
                   .select(*GRAPH, "file_name", "line_no", "rule"))
 
-    k = fs.select(*GRAPH, F.col("n_featnames").alias("k"))
-    t = (ego_lines(lines).join(k, GRAPH)
-         .withColumn("_t", tokens(F.col("line")))
-         .withColumn("_first", to_long(F.col("_t")[0])))
-    kind = F.col("kind")
-    size = F.size("_t")
-    rule = (
-        F.when((kind == "featnames")
-               & (F.substring_index("line", " ", 1) != (F.col("line_no") - 1).cast("string")), "numbering")
-        .when((kind != "featnames") & ~all_integers(F.col("_t")), "not_integer")
-        .when((kind == "edges") & (size != 2), "arity")
-        .when((kind == "feat") & (size != F.col("k") + 1), "width")
-        .when((kind == "egofeat") & (size != F.col("k")), "width")
-    )
-    # Only feat lines need the earlier-line window, so only they are sorted
-    # by vertex id; the edge lines, the bulk of the data, skip that sort.
-    earlier = Window.partitionBy(*GRAPH, "_first").orderBy("line_no")
-    repeated = F.col("_first").isNotNull() & (
-        (F.col("_first") == F.col("ego_id")) | (F.row_number().over(earlier) > 1))
-    feat_rule = F.coalesce(rule, F.when(repeated, "repeated_vertex"))
     cols = [*GRAPH, "file_name", "line_no"]
-    feat_rules = t.where(kind == "feat").select(*cols, feat_rule.alias("rule"))
-    other_rules = t.where(kind != "feat").select(*cols, rule.alias("rule"))
-    line_rules = feat_rules.unionByName(other_rules).where(F.col("rule").isNotNull())
-    return line_rules.unionByName(file_rules).select("dataset", "ego_id", "file_name", "line_no", "rule")
+    flags = facts.where(F.col("kind").isin("feat", "egofeat")).join(sets.select(*GRAPH, F.col("n_featnames").alias("k")), GRAPH)
+    width = F.col("size") != F.col("k") + (F.col("kind") == "feat").cast("int")
+    rule = F.coalesce("rule", F.when(width, "width"))
+    # Only feat lines need the earlier-line window, so only they are sorted by vertex id.
+    earlier = Window.partitionBy(*GRAPH, "first").orderBy("line_no")
+    repeated = F.col("first").isNotNull() & (
+        (F.col("first") == F.col("ego_id")) | (F.row_number().over(earlier) > 1))
+    line_rules = (flags.where(F.col("kind") == "feat").select(*cols, F.coalesce(rule, F.when(repeated, "repeated_vertex")).alias("rule"))
+                  .unionByName(flags.where(F.col("kind") == "egofeat").select(*cols, rule.alias("rule")))
+                  .unionByName(facts.where(~F.col("kind").isin("feat", "egofeat")).select(*cols, "rule")))
+    return line_rules.where(F.col("rule").isNotNull()).unionByName(file_rules).select("dataset", "ego_id", "file_name", "line_no", "rule")
+
+
+def validate_ego_files(lines: DataFrame, entries: DataFrame | None = None) -> DataFrame:
+    """Every violation of every discovered file set: ``(dataset, ego_id, file_name, line_no, rule)``."""
+    return violations_of(file_sets(lines, entries), line_facts(lines))
 
 
 def accepted_egos(lines: DataFrame, violations: DataFrame, entries: DataFrame | None = None) -> DataFrame:
