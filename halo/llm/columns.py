@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 SPACES = " \t\n\x0b\x0c\r"
 SPACE_RUN = "[\\x20\\x09-\\x0D]+"
 CHUNKS = 4096
+FILE_ROW_BITS = 40  # of a row id; the bits above number the files
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -38,12 +39,17 @@ def first_words(text: Column, count: Column) -> Column:
 
 
 def with_row_id(df: DataFrame, name: str = "_row") -> DataFrame:
-    """Number the rows of a stored table.
+    """Number the rows of a table stored as Parquet, by file and place in the file.
 
-    The ids depend only on the files and how Spark splits them, so two reads of
-    the same table in one session agree.  Other inputs must be written first.
+    Reading the table again gives the same ids, however Spark splits its files and
+    whatever executors it has then.  Other inputs must be written first.
     """
-    return df.withColumn(name, F.monotonically_increasing_id())
+    path = F.col("_metadata.file_path")
+    files = df.select(path.alias("_path")).distinct().withColumn("_file", F.row_number().over(Window.orderBy("_path")))
+    placed = df.select("*", path.alias("_path"), F.col("_metadata.row_index").alias("_index"))
+    row = F.shiftleft(F.col("_file").cast("bigint"), FILE_ROW_BITS) + F.col("_index")
+    # One row for each file: far fewer than the files' own listing holds.
+    return placed.join(F.broadcast(files), "_path").select(*df.columns, row.alias(name))
 
 
 def running_total(df: DataFrame, group: Sequence[str], chunk: str, order: Sequence[str], value: str,
