@@ -22,11 +22,11 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Memory that one whole neighborhood may take in a Python worker.
+# Memory that one whole neighborhood may take in a Python worker that has no limit of its own.
 WORKER_BYTES = 4 << 30
 # Rows (members and edges) of a neighborhood that one task handles when parts can be merged.
 PART_ROWS = 500_000
@@ -57,6 +57,22 @@ def _subgraph_rows(members: DataFrame, star: DataFrame, keys: Sequence[str]) ->
     return m.unionByName(e)
 
 
+def worker_memory(spark: SparkSession) -> int:
+    """Bytes that one whole neighborhood may take in a Python worker of this session.
+
+    An executor's Python workers share ``spark.executor.pyspark.memory`` or, without
+    it, the memory overhead.  Half of a worker's share is left to Python itself.
+    In local mode there is no such limit.
+    """
+    if spark.sparkContext.master.startswith("local") and not spark.sparkContext.master.startswith("local-cluster"):
+        return WORKER_BYTES
+    read = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsMb
+    conf = spark.sparkContext.getConf()
+    overhead = max(384, read(conf.get("spark.executor.memory", "1g")) * float(conf.get("spark.executor.memoryOverheadFactor", "0.1")))
+    shared = read(conf.get("spark.executor.pyspark.memory", conf.get("spark.executor.memoryOverhead", f"{int(overhead)}m")))
+    return min(WORKER_BYTES, (shared << 20) // int(conf.get("spark.executor.cores", "1")) // 2)
+
+
 def _groups(batches: Iterator[pd.DataFrame], by: Sequence[str], max_bytes: int) -> Iterator[pd.DataFrame]:
     """Runs of rows with equal ``by`` columns, joined across batches; fails above ``max_bytes``."""
     pending: list[pd.DataFrame] = []
@@ -116,7 +132,7 @@ def _call_per_group(rows: DataFrame, by: Sequence[str], fn: Callable[[int, pd.Da
 
 def map_subgraphs(members: DataFrame, star: DataFrame,
                   fn: Callable[[int, pd.DataFrame, dict], dict], schema: str | T.StructType,
-                  keys: Sequence[str] | None = None, worker_bytes: int = WORKER_BYTES) -> DataFrame:
+                  keys: Sequence[str] | None = None, worker_bytes: int | None = None) -> DataFrame:
     """One result row per neighborhood from ``fn(center, edges, vertices)``.
 
     ``members(keys..., center, member[, attrs])`` gives the member map: without an
@@ -128,11 +144,13 @@ def map_subgraphs(members: DataFrame, star: DataFrame,
 
     Rows are hash-partitioned by neighborhood and sorted within each partition, so
     a neighborhood's rows are contiguous and a worker holds one at a time.  One
-    that takes more than ``worker_bytes`` (attributes counted) fails the job; use
+    that takes more than ``worker_bytes`` (attributes counted; by default what
+    :func:`worker_memory` finds) fails the job; use
     :func:`map_subgraph_parts` where results can be merged.
     """
     ks = list(keys or [])
-    return _call_per_group(_subgraph_rows(members, star, ks), [*ks, "center"], fn, schema, worker_bytes)
+    return _call_per_group(_subgraph_rows(members, star, ks), [*ks, "center"], fn, schema,
+                           worker_memory(members.sparkSession) if worker_bytes is None else worker_bytes)
 
 
 def map_subgraph_parts(members: DataFrame, star: DataFrame,
@@ -154,7 +172,7 @@ def map_subgraph_parts(members: DataFrame, star: DataFrame,
              .select(*by, F.ceil(F.col("_n") / part_rows).alias("_parts")))
     dealt = (rows.join(large, by, "left")
              .withColumn("_part", F.pmod(F.xxhash64("_id"), F.coalesce("_parts", F.lit(1)))).drop("_parts"))
-    return _call_per_group(dealt, [*by, "_part"], fn, schema, WORKER_BYTES).groupBy(*by).agg(*merge)
+    return _call_per_group(dealt, [*by, "_part"], fn, schema, worker_memory(members.sparkSession)).groupBy(*by).agg(*merge)
 
 
 def fold_results(df: DataFrame, specs: Sequence[tuple[str, str, str | Callable, object]],

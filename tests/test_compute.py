@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,3 +91,15 @@ def test_large_neighborhoods_are_merged_from_parts(spark):
     got = rows_of(compute.map_subgraph_parts(members, star, cj.describe_neighborhood, cj.DESCRIBE_SCHEMA, merge,
                                              part_rows=100))
     assert got == [(1, 900, 2000, 3, 899, 29), (2, 2, 2, 1, 3, 1)]
+
+
+@pytest.mark.parametrize("settings,megabytes", [
+    ({"spark.master": "local[4]"}, 4096),
+    ({"spark.master": "yarn", "spark.executor.memory": "8g", "spark.executor.cores": "4"}, 102),
+    ({"spark.master": "yarn", "spark.executor.memory": "1g"}, 192),
+    ({"spark.master": "yarn", "spark.executor.memoryOverhead": "6g", "spark.executor.cores": "2"}, 1536),
+    ({"spark.master": "yarn", "spark.executor.pyspark.memory": "2g", "spark.executor.cores": "4"}, 256),
+])
+def test_worker_memory_follows_the_settings(spark, settings, megabytes):
+    context = SimpleNamespace(master=settings["spark.master"], _jvm=spark.sparkContext._jvm, getConf=lambda: settings)
+    assert compute.worker_memory(SimpleNamespace(sparkContext=context)) >> 20 == megabytes
