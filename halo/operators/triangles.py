@@ -27,8 +27,6 @@ from pyspark.sql import functions as F
 from halo.operators.ordering import materialize
 from halo.operators.pairs import pairs_within_groups
 
-HASH_RANGE = 1 << 50
-
 
 def pairs_among(n: Column) -> Column:
     """Pairs among ``n`` things, ``n * (n - 1) / 2``, in exact 64-bit arithmetic."""
@@ -74,11 +72,8 @@ def oriented_edges(simple: DataFrame, keys: Sequence[str] | None = None,
 
 
 def list_triangles(simple: DataFrame, keys: Sequence[str] | None = None,
-                   oriented: DataFrame | None = None, keep: Column | None = None) -> DataFrame:
-    """``(keys..., a, b, c)``: every triangle once, ``a`` its lowest-ranked vertex.
-
-    ``keep`` is a condition over ``a``, ``b`` and ``c`` that candidates must pass before they are checked.
-    """
+                   oriented: DataFrame | None = None) -> DataFrame:
+    """``(keys..., a, b, c)``: every triangle once, ``a`` its lowest-ranked vertex."""
     ks = _k(keys)
     o = oriented if oriented is not None else oriented_edges(simple, ks)
     # A vertex's degree bounds its out-edges, so it sizes the salting directly.
@@ -87,8 +82,6 @@ def list_triangles(simple: DataFrame, keys: Sequence[str] | None = None,
         {"b": "c", "deg_b": "dc"},
         lambda: (F.col("db") < F.col("dc")) | ((F.col("db") == F.col("dc")) & (F.col("b") < F.col("c"))),
         size_bound="deg_a")
-    if keep is not None:
-        wedges = wedges.where(keep)
     closing = o.select(*ks, F.col("a").alias("b"), F.col("b").alias("c"))
     return wedges.join(closing, on=ks + ["b", "c"], how="left_semi").select(*ks, "a", "b", "c")
 
@@ -148,19 +141,28 @@ def approx_triangle_count(simple: DataFrame, min_triangles: int = 4_000, first_w
                           seed: int | None = None) -> DataFrame:
     """Estimate of the triangle count from a sample of degree-ordered wedges.
 
-    Each triangle is closed from exactly one wedge, so keeping wedges by a seeded
-    hash keeps triangles independently at the same rate.  About ``first_wedges`` are tried first; the
-    rate grows until ``min_triangles`` are found or every wedge is kept, which
-    gives the exact count.  4,000 triangles put the standard error at 1.6%.
+    Each triangle is closed from exactly one wedge.  A vertex's wedges are numbered,
+    and only every ``step``-th from a random first one is built.  About
+    ``first_wedges`` are tried first; the step shrinks until ``min_triangles`` are
+    found or every wedge is built, which gives the exact count.  4,000 triangles put
+    the standard error at 1.6%.
     """
     o = materialize(oriented_edges(simple))
-    wedges = o.groupBy("a").agg(F.count(F.lit(1)).alias("n")).agg(F.sum(pairs_among(F.col("n")))).first()[0] or 0
+    # Out-edges of a vertex number at most sqrt(2m), so the arrays stay small.
+    outs = materialize(o.groupBy("a").agg(F.sort_array(F.collect_list(F.struct("deg_b", "b"))).alias("outs"))
+                       .withColumn("n", pairs_among(F.size("outs"))).where("n > 0"))
+    closing = o.select(F.col("a").alias("b"), F.col("b").alias("c"))
     seed = random.randrange(1 << 30) if seed is None else seed
-    place = F.pmod(F.xxhash64("a", "b", "c", F.lit(seed)), F.lit(HASH_RANGE))
-    rate = min(1.0, first_wedges / max(wedges, 1))
+    step = max(1, (outs.agg(F.sum("n")).first()[0] or 0) // first_wedges)
     while True:
-        found = list_triangles(simple, oriented=o, keep=place < F.lit(int(rate * HASH_RANGE))).count()
-        if rate == 1.0 or found >= min_triangles:
+        first = F.pmod(F.xxhash64("a", F.lit(seed)), F.lit(step))
+        picked = outs.withColumn("first", first).where("first < n").select(
+            "outs", F.explode(F.sequence("first", F.col("n") - 1, F.lit(step).cast("bigint"))).alias("k"))
+        high = F.floor((1 + F.sqrt(1 + 8 * F.col("k"))) / 2)  # wedge k joins out-edge ``high`` with a lower one
+        low = F.col("k") - pairs_among(high)
+        wedges = picked.select(F.get("outs", low.cast("int"))["b"].alias("b"), F.get("outs", high.cast("int"))["b"].alias("c"))
+        found = wedges.join(closing, ["b", "c"], "left_semi").count()
+        if step == 1 or found >= min_triangles:
             break
-        rate = min(1.0, rate * max(2.0, 1.2 * min_triangles / max(found, 1)))
-    return simple.sparkSession.createDataFrame([(found / rate,)], "triangle_estimate double")
+        step = max(1, int(step / max(2.0, 1.2 * min_triangles / max(found, 1))))
+    return simple.sparkSession.createDataFrame([(float(found * step),)], "triangle_estimate double")
