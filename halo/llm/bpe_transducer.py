@@ -17,6 +17,7 @@ from __future__ import annotations
 import base64
 import codecs
 import hashlib
+import string
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
@@ -24,11 +25,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# Letters and digits newer than Unicode 16, as code point ranges: vocabularies split by that version's
+# tables take them for symbols, while the regex library already knows them.
+NEWER_CHARACTERS = (
+    (0x558, 0x558), (0x58B, 0x58C), (0x88F, 0x88F), (0xC5C, 0xC5C), (0xCDC, 0xCDC),
+    (0x208F, 0x208F), (0x209D, 0x209F), (0xA7CE, 0xA7CF), (0xA7D2, 0xA7D2), (0xA7D4, 0xA7D4),
+    (0xA7DD, 0xA7DD), (0xA7E2, 0xA7E2), (0xA7F1, 0xA7F1), (0xAB6C, 0xAB6D), (0x107BB, 0x107BF),
+    (0x10940, 0x10959), (0x10EC5, 0x10EC7), (0x10ED9, 0x10EEE), (0x11B0A, 0x11B0A), (0x11DB0, 0x11DDB),
+    (0x11DE0, 0x11DE9), (0x11DF1, 0x11DF1), (0x1246F, 0x1246F), (0x12475, 0x1247F), (0x12550, 0x12686),
+    (0x16EA0, 0x16EB8), (0x16EBB, 0x16ED3), (0x16FF2, 0x16FF6), (0x187F8, 0x187FF), (0x18CD6, 0x18CDA),
+    (0x18D09, 0x18D20), (0x18D80, 0x18DF2), (0x18E00, 0x19191), (0x191A0, 0x191D2), (0x1B123, 0x1B128),
+    (0x1B168, 0x1B168), (0x1D6A6, 0x1D6A6), (0x1DF1F, 0x1DF24), (0x1DF2B, 0x1DF81), (0x1DF90, 0x1DF96),
+    (0x1DFCD, 0x1DFFF), (0x1E6C0, 0x1E6DE), (0x1E6E0, 0x1E6E2), (0x1E6E4, 0x1E6E5), (0x1E6E7, 0x1E6ED),
+    (0x1E6F0, 0x1E6F4), (0x1E6FE, 0x1E6FF), (0x2B73A, 0x2B73F), (0x2B81E, 0x2B81E), (0x2CEA2, 0x2CEAD),
+    (0x323B0, 0x33479), (0x3D000, 0x3FC3F),
+)
 # Bounds of the caches in one worker; a full cache is dropped and refilled.
 MAX_STATES = 200_000
 MAX_WORDS = 200_000
 MAX_PAIRS = 500_000
 DECODE_CHUNK = 8192
+LETTER_STARTS = frozenset(" " + string.ascii_letters)
 
 ENCODED = "ids array<int>, n_tokens bigint"
 DIGESTS = "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
@@ -59,41 +76,69 @@ class Transducer:
                     self.trie[node][byte] = nxt
                 node = nxt
             self.ends[node] = rank
-        self.adjacent: dict[tuple[int, int], bool] = {}
+        self.adjacent: dict[int, bool] = {}
+        self.halves: dict[int, tuple[int, int] | None] = {}
         self._forget()
 
     def _forget(self) -> None:
         start = (0, -1)
-        self.configs: list[tuple[int, ...]] = [start]
-        self.numbers = {start: 0}
-        self.moves: list[dict[int, tuple[int, int, int]]] = [{}]
+        self.start: dict[int, tuple[dict, int, int]] = {}
+        self.states: dict[tuple[int, ...], dict[int, tuple[dict, int, int]]] = {start: self.start}
+        self.configs: dict[int, tuple[int, ...]] = {id(self.start): start}
 
-    def merged(self, data: bytes) -> list[int]:
-        """Merge result of a short byte string, straight from the definition."""
+    def merged(self, data: bytes, stop: int = 1) -> list[int]:
+        """Merge result of a short byte string, straight from the definition; at ``stop`` parts merging ends early."""
         parts = [data[i:i + 1] for i in range(len(data))]
-        while len(parts) > 1:
+        while len(parts) > stop:
             rank, at = min((self.ranks.get(parts[i] + parts[i + 1], 1 << 60), i) for i in range(len(parts) - 1))
             if rank == 1 << 60:
                 break
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return [self.ranks[p] for p in parts]
 
+    def _halves(self, token: int) -> tuple[int, int] | None:
+        """The two tokens whose merge makes ``token``; none for a single byte or a token that no merge makes."""
+        if token not in self.halves:
+            parts = self.merged(self.token_bytes[token], stop=2)
+            self.halves[token] = (parts[0], parts[1]) if len(parts) == 2 else None
+        return self.halves[token]
+
     def _may_follow(self, before: int, token: int) -> bool:
+        """Whether merging the bytes of both tokens (or of ``token`` alone) ends in just these tokens.
+
+        The last merges of both sides are undone one by one, latest first.  Each
+        shows two parts that met at the border until then: had their own merge
+        come sooner, the border would be gone.
+        """
         pair = before << 32 | token if before >= 0 else ~token
         known = self.adjacent.get(pair)
         if known is None:
-            left = self.token_bytes[before] if before >= 0 else b""
-            expected = [before, token] if before >= 0 else [token]
-            known = self.adjacent[pair] = self.merged(left + self.token_bytes[token]) == expected
+            known = self.adjacent[pair] = (self._border_holds(before, token) if before >= 0 else
+                                           len(self.token_bytes[token]) == 1 or self._halves(token) is not None)
         return known
 
-    def _move(self, state: int, byte: int) -> tuple[int, int, int]:
+    def _border_holds(self, left: int, right: int) -> bool:
+        rank, data = self.ranks.get, self.token_bytes
+        due = 1 << 60  # rank of the merge that takes a part away from the border
+        while True:
+            if rank(data[left] + data[right], 1 << 60) < due:
+                return False
+            left_halves, right_halves = self._halves(left), self._halves(right)
+            if left_halves and (not right_halves or left > right):
+                due, left = left, left_halves[1]
+            elif right_halves:  # of equal merges the left one comes first, so this one must be later
+                due, right = right + 1, right_halves[0]
+            else:
+                return True
+
+    def _move(self, state: dict[int, tuple[dict, int, int]], byte: int) -> tuple[dict, int, int]:
         """Build the transition of ``state`` on ``byte``: next state, token, token length.
 
-        A configuration lists, for every place where a token may have begun,
-        the trie node of the bytes since then and the token before that place.
+        A state is the table of its known transitions.  Its configuration lists,
+        for every place where a token may have begun, the trie node of the bytes
+        since then and the token before that place.
         """
-        config, grown, ended = self.configs[state], [], -1
+        config, grown, ended = self.configs[id(state)], [], -1
         for i in range(0, len(config), 2):
             node = self.trie[config[i]].get(byte)
             if node is None:
@@ -104,12 +149,11 @@ class Transducer:
             if self.trie[node]:
                 grown += (node, before)
         target = (*grown, 0, ended)
-        number = self.numbers.get(target)
-        if number is None:
-            number = self.numbers[target] = len(self.configs)
-            self.configs.append(target)
-            self.moves.append({})
-        move = self.moves[state][byte] = (number, ended, len(self.token_bytes[ended]))
+        after = self.states.get(target)
+        if after is None:
+            after = self.states[target] = {}
+            self.configs[id(after)] = target
+        move = state[byte] = (after, ended, len(self.token_bytes[ended]))
         return move
 
     def encode_word(self, word: bytes) -> list[int]:
@@ -117,19 +161,20 @@ class Transducer:
         whole = self.ranks.get(word)
         if whole is not None:
             return [whole]
-        if len(self.configs) > MAX_STATES:
+        if len(self.states) > MAX_STATES:
             self._forget()
         if len(self.adjacent) > MAX_PAIRS:
             self.adjacent.clear()
-        state, steps, moves = 0, [], self.moves
+        step, steps = (self.start, -1, 0), []
         for byte in word:
-            known = moves[state]
-            step = known[byte] if byte in known else self._move(state, byte)
+            try:
+                step = step[0][byte]
+            except KeyError:
+                step = self._move(step[0], byte)
             steps.append(step)
-            state = step[0]
-        out, at = [], len(steps)
-        while at:
-            _, token, length = steps[at - 1]
+        out, at = [], len(steps) - 1
+        while at >= 0:
+            _, token, length = steps[at]
             out.append(token)
             at -= length
         out.reverse()
@@ -144,6 +189,11 @@ class Codec:
 
         self.transducer = Transducer(ranks)
         self.words = regex.compile(pattern).findall
+        newer = "".join(f"{chr(first)}-{chr(last)}" for first, last in NEWER_CHARACTERS)
+        self.newer = regex.compile(f"[{newer}]").search
+        for kind in "LN":
+            pattern = pattern.replace(f"\\p{{{kind}}}", f"[\\p{{{kind}}}--[{newer}]]")
+        self.words_with_newer = regex.compile(pattern, regex.V1).findall
         self.irregular = regex.compile(r"^ |\s | \s| $").search
         self.pieces: dict[str, tuple[list[int], str]] = {}
         self.older: dict[str, tuple[list[int], str]] = {}
@@ -158,13 +208,16 @@ class Codec:
         if not text:
             return []
         if self.irregular(text):
-            pieces = self.words(text)
+            pieces = self._split(text)
         else:
             first, *rest = text.split(" ")
             pieces = [first, *map(" ".__add__, rest)]
         get = self.pieces.get
         return [get(piece) or self._remember(piece) for piece in pieces]
 
+    def _split(self, text: str) -> list[str]:
+        return self.words(text) if text.isascii() or not self.newer(text) else self.words_with_newer(text)
+
     def _remember(self, piece: str) -> tuple[list[int], str]:
         """Encode a piece, or fetch it from the older half of the memo."""
         if len(self.pieces) >= MAX_WORDS:
@@ -172,7 +225,10 @@ class Codec:
         known = self.older.get(piece)
         if known is None:
             encode = self.transducer.encode_word
-            ids = [i for word in self.words(piece) for i in encode(word.encode("utf-8", "replace"))]
+            if piece.isascii() and piece[1:].isalpha() and piece[0] in LETTER_STARTS:  # one word by any split
+                ids = encode(piece.encode())
+            else:
+                ids = [i for word in self._split(piece) for i in encode(word.encode("utf-8", "replace"))]
             known = (ids, ",".join(map(str, ids)))
         self.pieces[piece] = known
         return known
