@@ -1,8 +1,8 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained, one on ordinary text and one on toxic
-text.  Each window of a few words is compressed with both: a window that the
-toxic dictionary shortens more holds wording known from toxic texts.  How often
+Two zstandard dictionaries are trained, one on ordinary text and one that also
+holds the wording of toxic text.  Each window of a few words is compressed with
+both: a window that the toxic one shortens more holds such wording.  How often
 and how strongly a document's windows do so gives its score, with thresholds
 calibrated on labelled documents that trained neither dictionary.
 """
@@ -17,20 +17,30 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-WINDOW_WORDS = 8
+WINDOW_WORDS = 3
 LEVEL = 9
 DICTIONARY_BYTES = 8192
+# Ends both dictionaries and starts every window.  Without a sure match zstandard would store
+# short windows as they are, and the dictionaries would not differ.
+ANCHOR = b"<window of a few words of a text>"
 GRAM = 6
 GRAM_SLOTS_BITS = 22
-MIN_EVIDENCE = 35.0  # documents holding a passage times its log odds
+SIGNIFICANCE = 14.0  # log likelihood ratio of a passage's spread over both labels; about one in a million by chance
 MIN_ODDS = 4.0
+GAINS = (2, 3, 4, 5, 6, 8)  # bytes saved in a window, from which it counts
 
 
 def _lowered(text: str) -> bytes:
     return text.lower().encode("utf-8", "replace")
 
 
+def _spaced(text: str) -> bytes:
+    """Lower-case words, each between single spaces."""
+    return b" %b " % b" ".join(_lowered(text).split())
+
+
 def _gram_slots(data: bytes) -> np.ndarray:
     """A hash slot for each run of ``GRAM`` bytes."""
     codes = np.frombuffer(data, dtype=np.uint8).astype(np.uint64)
@@ -42,24 +52,41 @@ def _gram_slots(data: bytes) -> np.ndarray:
     return (slots >> np.uint64(64 - GRAM_SLOTS_BITS)).astype(np.int64)
 
 
-def typical_passages(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
-    """Short passages spread over toxic texts and rare in ordinary ones, the commonest last."""
-    spread = []
+def telling_words(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
+    """Words with a run of bytes that is spread over toxic texts and rare in ordinary ones, the commonest last.
+
+    Whole words make longer matches, which set a telling stem apart from the
+    syllables that ordinary words share with it.
+    """
+    holders = []
     for texts in (ordinary, toxic):
         seen = np.zeros(1 << GRAM_SLOTS_BITS, dtype=np.int32)
         for data in texts:
             seen[np.unique(_gram_slots(data))] += 1
-        spread.append((seen, (seen + 0.5) / (len(texts) + 1)))
-    odds = np.log(spread[1][1] / spread[0][1])
-    telling = (odds > np.log(MIN_ODDS)) & (spread[1][0] * odds >= MIN_EVIDENCE)
+        holders.append(seen)
+    plain, marked = holders
+    share, expected = (marked + 0.5) / (marked + plain + 1), len(toxic) / (len(toxic) + len(ordinary))
+    evidence = marked * np.log(share / expected) + plain * np.log((1 - share) / (1 - expected))
+    odds = (marked + 0.5) / (plain + 0.5) * (len(ordinary) + 1) / (len(toxic) + 1)
+    telling = (odds > MIN_ODDS) & (evidence > SIGNIFICANCE)
     found: Counter[bytes] = Counter()
     for data in toxic:
-        at = np.flatnonzero(telling[_gram_slots(data)])
-        if len(at):
-            runs = np.split(at, np.flatnonzero(np.diff(at) > 1) + 1)
-            found.update({data[run[0]:run[-1] + GRAM] for run in runs})
-    ranked = sorted(((n, passage) for passage, n in found.items() if n > 1))
-    return [passage for _, passage in ranked]
+        before = np.concatenate([[0], np.cumsum(telling[_gram_slots(data)])])
+        spaces = np.flatnonzero(np.frombuffer(data, dtype=np.uint8) == ord(" "))
+        start, end = spaces[:-1], np.maximum(spaces[:-1], spaces[1:] + 2 - GRAM)
+        holds = before[np.minimum(end, len(before) - 1)] > before[np.minimum(start, len(before) - 1)]
+        found.update({data[a:b + 1] for a, b in zip(start[holds], spaces[1:][holds], strict=True)})
+    return [word for _, word in sorted((n, word) for word, n in found.items() if n > 1)]
+
+
+def _dictionary(samples: list[bytes], size: int) -> bytes:
+    """Content of a dictionary trained by zstandard; the samples themselves if they are too few to select from."""
+    import zstandard
+
+    try:
+        return zstandard.train_dictionary(size, samples).as_bytes()[-size:]
+    except zstandard.ZstdError:
+        return b"".join(samples)[-size:]
 
 
 def train_dictionaries(toxic: list[str], ordinary: list[str]) -> tuple[bytes, bytes]:
@@ -68,17 +95,10 @@ def train_dictionaries(toxic: list[str], ordinary: list[str]) -> tuple[bytes, by
     Toxic text is mostly ordinary words, so its dictionary holds those as well
     and differs by the passages typical of toxic texts.
     """
-    import zstandard
-
-    plain, marked = [_lowered(t) for t in ordinary], [_lowered(t) for t in toxic]
-    pieces = [data[i:i + 200] for data in plain for i in range(0, len(data), 200)]
-    try:
-        common = zstandard.train_dictionary(DICTIONARY_BYTES, pieces).as_bytes()
-    except zstandard.ZstdError:  # too little text to select from: keep it as it is
-        common = b"".join(pieces)
-    common = common[-DICTIONARY_BYTES:] or b" " * 8
-    special = b"".join(typical_passages(marked, plain))[-DICTIONARY_BYTES:]
-    return special + common, common
+    plain, marked = [_spaced(t) for t in ordinary], [_spaced(t) for t in toxic]
+    common = _dictionary([data[i:i + 200] for data in plain for i in range(0, len(data), 200)], DICTIONARY_BYTES) or b" " * 8
+    special = b"".join(telling_words(marked, plain))
+    return common + special + ANCHOR, common + ANCHOR
 
 
 @dataclass
@@ -87,8 +107,7 @@ class Model:
 
     toxic: bytes = b" " * 8
     ordinary: bytes = b" " * 8
-    threshold: int = 3
-    weights: np.ndarray = field(default_factory=lambda: np.array([-4.0, 0.0, 0.0, 0.0]))
+    weights: np.ndarray = field(default_factory=lambda: np.array([-4.0] + [0.0] * (2 * len(GAINS))))
 
     def gains(self) -> Callable[[str], np.ndarray]:
         """A function giving, for each window of a text, the bytes the toxic dictionary saves."""
@@ -105,15 +124,15 @@ class Model:
 
         def gains(text: str) -> np.ndarray:
             words = _lowered(text).split()
-            windows = [b" %b " % b" ".join(words[i:i + WINDOW_WORDS]) for i in range(0, len(words), WINDOW_WORDS)]
+            windows = [b"%b %b " % (ANCHOR, b" ".join(words[i:i + WINDOW_WORDS])) for i in range(0, len(words), WINDOW_WORDS)]
             return np.array([len(by_ordinary(w)) - len(by_toxic(w)) for w in windows] or [0])
 
         return gains
 
     def features(self, gains: np.ndarray) -> np.ndarray:
-        """Constant, share and number of windows at the threshold, and mean gain."""
-        over = gains >= self.threshold
-        return np.array([1.0, min(0.5, over.mean()), min(2.0, np.log1p(over.sum())), np.clip(gains.mean(), -1, 1)])
+        """A constant, then the number and the share of windows at each gain."""
+        over = np.array([(gains >= least).sum() for least in GAINS])
+        return np.array([1.0, *np.log1p(over), *np.sqrt(over / len(gains))])
 
     def score(self, gains: np.ndarray) -> float:
         return float(1 / (1 + np.exp(-np.clip(self.features(gains) @ self.weights, -30, 30))))
@@ -130,46 +149,43 @@ def _fit_weights(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray
 
 
 def train(texts: list[str], toxic: list[int], weight: list[float]) -> Model:
-    """Fit on labelled texts: even places train the dictionaries, odd ones the thresholds.
+    """Fit on labelled texts: even places of each label train the dictionaries, odd ones the thresholds.
 
-    ``weight`` is how many labelled documents a text stands for.  Without both
-    labels the model gives every text the same low score.
+    ``weight`` is how many labelled documents a text stands for.  With fewer than
+    two texts of either label the model gives every text the same low score.
     """
-    y = np.array(toxic)
-    odd = np.zeros(len(y), dtype=bool)
-    for label in (0, 1):
-        odd[np.flatnonzero(y == label)[1::2]] = True
-    if not all((y[odd] == label).any() for label in (0, 1)):
+    y = np.array(toxic, dtype=int)
+    places = {label: np.flatnonzero(y == label) for label in (1, 0)}
+    if min(map(len, places.values())) < 2:
         return Model()
-    parts = [[t for t, o, label in zip(texts, odd, y, strict=True) if not o and label == wanted] for wanted in (1, 0)]
-    model = Model(*train_dictionaries(*parts))
+    model = Model(*train_dictionaries(*([texts[i] for i in places[label][::2]] for label in (1, 0))))
     measure = model.gains()
-    gains = [measure(t) for t, o in zip(texts, odd, strict=True) if o]
-    y, weights = y[odd], np.array(weight)[odd]
-    best = None
-    for threshold in range(2, 7):
-        model.threshold = threshold
-        x = np.stack([model.features(g) for g in gains])
-        w = _fit_weights(x, y, weights)
-        loss = float(np.sum(weights * np.logaddexp(0, np.where(y == 1, -1, 1) * (x @ w))))
-        best = min(best or (loss, threshold, w), (loss, threshold, w), key=lambda b: b[0])
-    _, model.threshold, model.weights = best
+    odd = np.concatenate([places[label][1::2] for label in (1, 0)])
+    model.weights = _fit_weights(np.stack([model.features(measure(texts[i])) for i in odd]), y[odd], np.array(weight)[odd])
     return model
 
 
-def fit(labelled: DataFrame, max_per_label: int = 3000) -> Model:
-    """Fit on ``(doc_id, text, toxic)`` rows.
+def fit(docs: DataFrame, labels: DataFrame, max_per_label: int = 3000) -> Model:
+    """Fit on documents ``(doc_id, text)`` with labels ``(doc_id, toxic)``.
 
-    At most ``max_per_label`` texts of each label are used, chosen by a hash of
-    their id, so the sample and the model have the same size for any input.
+    At most ``max_per_label`` ids of each label are used, chosen by a hash of the
+    id from the labels alone, so the sample and the model have the same size for
+    any input and texts outside the sample never leave their scan.  Repeated
+    labels count once, an id with both labels as toxic; of documents that share an
+    id one text is used.  Null ids, texts and labels take no part.
     """
-    usable = labelled.where(F.col("text").isNotNull() & F.col("toxic").isin(0, 1))
-    totals = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
-    rows = [(r["text"], label, totals.get(label, 0)) for label in (0, 1)
-            for r in usable.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id", "text")
-            .limit(max_per_label).select("text").collect()]
-    taken = Counter(label for _, label, _ in rows)
-    return train([t for t, _, _ in rows], [y for _, y, _ in rows], [n / taken[y] for _, y, n in rows])
+    known = (labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
+             .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
+    totals = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    chosen = [(r["doc_id"], label) for label in (0, 1) for r in known.where(F.col("toxic") == label)
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_per_label).collect()]
+    sample = docs.sparkSession.createDataFrame(
+        chosen, T.StructType([T.StructField("doc_id", labels.schema["doc_id"].dataType), T.StructField("toxic", T.IntegerType())]))
+    rows = (docs.where(F.col("text").isNotNull()).join(F.broadcast(sample), "doc_id")
+            .groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).collect())
+    rows.sort(key=lambda r: (r["toxic"], r["doc_id"]))
+    taken = Counter(r["toxic"] for r in rows)
+    return train([r["text"] for r in rows], [r["toxic"] for r in rows], [totals[r["toxic"]] / taken[r["toxic"]] for r in rows])
 
 
 def score_column(model: Model, text: Column) -> Column:
