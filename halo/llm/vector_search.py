@@ -20,7 +20,8 @@ from halo.operators.ordering import materialize
 
 VECTORS_PER_BLOCK = 1024
 BIN_BITS = 10
-SPREAD = 16  # copies of a query block, each meeting its share of the candidate blocks
+MIN_SHARES = 16
+BLOCKS_PER_SHARE = 64  # candidate blocks that one copy of a query block meets, on average
 EXACT_DOUBLE = 1 << 52
 
 BLOCK = "width int, ids array<bigint>, parts array<bigint>"
@@ -78,6 +79,11 @@ def _scores(batch: pa.RecordBatch, row: int, top_bit: int) -> tuple[np.ndarray,
     return q_ids, ids, products.astype(np.uint64) + np.uint64(1 << top_bit), q_ids[:, None] != ids[None, :]
 
 
+def with_share(blocks: DataFrame, shares: int) -> DataFrame:
+    """Deal blocks to ``shares`` shares by a hash of their ids, however the input was partitioned."""
+    return blocks.withColumn("_share", F.pmod(F.xxhash64("ids"), F.lit(shares)))
+
+
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` best inner products of every query.
 
@@ -91,7 +97,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
         F.max(F.size("v")), F.max(F.aggregate("v", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double"))),
         F.count(F.lit(1))).first()
     width, top_bit = max(1, stats[0] or 0), min(63, int(stats[1] or 0).bit_length())
-    candidates = materialize(pack(vectors, width).withColumn("_share", F.pmod(F.monotonically_increasing_id(), F.lit(SPREAD))))
+    shares = max(MIN_SHARES, stats[2] // (BLOCKS_PER_SHARE * VECTORS_PER_BLOCK))
+    candidates = materialize(with_share(pack(vectors, width), shares))
     wanted = queries.groupBy("id").agg(F.min("v").alias("v"))
     wanted = materialize(wanted.withColumn("_block", F.pmod(F.xxhash64("id"), F.lit(1 + stats[2] // (50 * VECTORS_PER_BLOCK)))))
 
@@ -101,7 +108,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
         blocks = pack(known, width, ("prefix", "need"))
         spread = blocks.select(
             F.col("ids").alias("q_ids"), F.col("parts").alias("q_parts"), "prefix", "need",
-            F.explode(F.array(*[F.lit(i).cast("bigint") for i in range(SPREAD)])).alias("_share"))
+            F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(shares - 1).cast("bigint"))).alias("_share"))
         return spread.join(candidates, "_share").drop("_share")
 
     state = wanted.select("id", F.lit(0).cast("bigint").alias("prefix"), F.lit(k).cast("bigint").alias("need"))
