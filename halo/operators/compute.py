@@ -32,6 +32,8 @@ WORKER_BYTES = 4 << 30
 PART_ROWS = 500_000
 # Python objects of one member: its id, its map entry and its attribute list.
 MEMBER_BYTES = 200
+# A row of the table that brings a neighborhood to Python, and what a text takes besides its characters.
+ROW_BYTES, TEXT_BYTES = 50, 50
 
 BUILTIN_COMBINERS = {"sum": F.sum, "max": F.max, "min": F.min, "count": F.count}
 
@@ -95,7 +97,7 @@ def _groups(batches: Iterator[pd.DataFrame], by: Sequence[str], max_bytes: int)
             pending_key = key
             pending_bytes += int(piece.memory_usage(index=False).sum()) + MEMBER_BYTES * int((~piece["_edge"]).sum())
             if "_attrs" in piece:
-                pending_bytes += sum(len(a) + 50 for attrs in piece["_attrs"] if attrs is not None for a in attrs)
+                pending_bytes += sum(len(a) + TEXT_BYTES for attrs in piece["_attrs"] if attrs is not None for a in attrs)
             if pending_bytes > max_bytes:
                 named = ", ".join(f"{c} {v}" for c, v in zip(by, key))
                 raise ValueError(f"the neighborhood of {named} is above the per-worker limit of {max_bytes} bytes")
@@ -156,23 +158,27 @@ def map_subgraphs(members: DataFrame, star: DataFrame,
 def map_subgraph_parts(members: DataFrame, star: DataFrame,
                        fn: Callable[[int, pd.DataFrame, dict], dict], schema: str | T.StructType,
                        merge: Sequence[Column], keys: Sequence[str] | None = None,
-                       part_rows: int = PART_ROWS) -> DataFrame:
+                       part_rows: int = PART_ROWS, worker_bytes: int | None = None) -> DataFrame:
     """Like :func:`map_subgraphs`, for results that can be merged.
 
-    A neighborhood of more than ``part_rows`` members and edges is dealt over
-    several tasks.  ``fn`` gets one part at a time: every member and every edge is in exactly
+    A neighborhood of more than ``part_rows`` members and edges, or of more than half
+    the memory that a worker may use, is dealt over several tasks.  ``fn`` gets one part at a time: every member and every edge is in exactly
     one part, and all edges to one target are in the same.  ``merge`` are Spark aggregates over the columns of
     ``schema``; they turn the parts' rows into one row ``(keys..., center, merge...)``.
     """
     ks = list(keys or [])
     by = [*ks, "center"]
     rows = _subgraph_rows(members, star, ks)
-    # At most one row for every part_rows input rows.
-    large = (rows.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > part_rows)
-             .select(*by, F.ceil(F.col("_n") / part_rows).alias("_parts")))
+    worker_bytes = worker_memory(members.sparkSession) if worker_bytes is None else worker_bytes
+    size = F.lit(ROW_BYTES) + F.when(F.col("_edge"), 0).otherwise(MEMBER_BYTES)
+    if "_attrs" in rows.columns:
+        size += F.when(F.col("_attrs").isNull(), 0).otherwise(F.length(F.concat_ws("", "_attrs")) + TEXT_BYTES * F.size("_attrs"))
+    parts = F.ceil(F.greatest(F.count(F.lit(1)) / part_rows, 2 * F.sum(size) / worker_bytes))
+    # Few rows: one for each neighborhood that needs more than one part.
+    large = rows.groupBy(*by).agg(parts.alias("_parts")).where(F.col("_parts") > 1)
     dealt = (rows.join(large, by, "left")
              .withColumn("_part", F.pmod(F.xxhash64("_id"), F.coalesce("_parts", F.lit(1)))).drop("_parts"))
-    return _call_per_group(dealt, [*by, "_part"], fn, schema, worker_memory(members.sparkSession)).groupBy(*by).agg(*merge)
+    return _call_per_group(dealt, [*by, "_part"], fn, schema, worker_bytes).groupBy(*by).agg(*merge)
 
 
 def fold_results(df: DataFrame, specs: Sequence[tuple[str, str, str | Callable, object]],

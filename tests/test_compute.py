@@ -93,6 +93,15 @@ def test_large_neighborhoods_are_merged_from_parts(spark):
     assert got == [(1, 900, 2000, 3, 899, 29), (2, 2, 2, 1, 3, 1)]
 
 
+def test_parts_fit_the_worker(spark):
+    """Long attributes make a neighborhood of few rows too large for one worker."""
+    star = spark.createDataFrame([(1, d) for d in range(2, 1000)] + [(2, 3)], "center bigint, dst bigint")
+    members = nb.closed_neighborhoods(star).withColumn("attrs", F.array(F.lit("x" * 400), F.col("member").cast("string")))
+    merge = [F.sum("member_count"), F.sum("attributed_members"), F.size(F.array_distinct(F.flatten(F.collect_list("attributes"))))]
+    got = rows_of(compute.map_subgraph_parts(members, star, cj.profile_neighborhood, cj.PROFILE_SCHEMA, merge, worker_bytes=200_000))
+    assert got == [(1, 999, 999, 1000), (2, 2, 2, 3)]
+
+
 @pytest.mark.parametrize("settings,megabytes", [
     ({"spark.master": "local[4]"}, 4096),
     ({"spark.master": "yarn", "spark.executor.memory": "8g", "spark.executor.cores": "4"}, 102),
