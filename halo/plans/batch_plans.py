@@ -40,7 +40,7 @@ def plan_batches(g: CenteredGraph, capacity: int = DEFAULT_CAPACITY) -> DataFram
 def write_batch_plan(spark: SparkSession, base: str, path: str,
                      capacity: int = DEFAULT_CAPACITY) -> DataFrame:
     """Write the batch plan of the account graph to ``path`` and read it back."""
-    plan_batches(account_graph(spark, base), capacity).write.mode("overwrite").parquet(path)
+    plan_batches(account_graph(spark, base).with_stored_star(), capacity).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -73,7 +73,7 @@ BATCH_PLAN_SQL = "WITH RECURSIVE " + BATCH_PLAN_SQL_BODY + "SELECT * FROM plan"
 
 def account_batch_count(spark: SparkSession, base: str) -> DataFrame:
     """Number of neighborhoods and of capacity-100 batches."""
-    p = plan_batches(account_graph(spark, base))
+    p = plan_batches(account_graph(spark, base).with_stored_star())
     return p.agg(F.count(F.lit(1)).alias("neighborhood_count"),
                  F.coalesce(F.max("batch_id") + 1, F.lit(0)).cast("bigint").alias("batch_count"))
 
@@ -84,7 +84,7 @@ SELECT count(*)::BIGINT AS neighborhood_count, coalesce(max(batch_id) + 1, 0)::B
 
 def batch_fill_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per batch: neighborhoods, summed weight and position range."""
-    p = plan_batches(account_graph(spark, base))
+    p = plan_batches(account_graph(spark, base).with_stored_star())
     return p.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("centers"), F.sum("weight").cast("bigint").alias("fill"),
         F.min("pos").alias("first_pos"), F.max("pos").alias("last_pos"))
@@ -128,7 +128,7 @@ def batched_subgraph_sizes(spark: SparkSession, base: str) -> DataFrame:
     per-neighborhood counts, which are partial aggregations, so a batch that
     holds one huge neighborhood still spreads over many tasks.
     """
-    g = account_graph(spark, base)
+    g = account_graph(spark, base).with_stored_star()
     p = plan_batches(g).select("center", "batch_id")
     m = (g.members.join(p, "center").groupBy("batch_id", "center")
          .agg(F.count(F.lit(1)).alias("member_count")))
@@ -169,7 +169,7 @@ def running_weight(spark: SparkSession, base: str) -> DataFrame:
     Each block's rows add their in-block running sum to the weight of all
     earlier blocks, so no window runs over all rows at once.
     """
-    t = neighborhood_table(account_graph(spark, base))
+    t = neighborhood_table(account_graph(spark, base).with_stored_star())
     b = number_rows(t, ["signature", "center"])
     per = b.groupBy("_blk").agg(F.sum("weight").alias("_w"))
     before = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
