@@ -106,7 +106,7 @@ def test_plan_rerun_reproduces_batches(spark):
     assert a == b and len(a) > 0
 
 
-@pytest.mark.parametrize("job", [bp.batched_subgraph_sizes, bp.oversize_neighborhoods])
+@pytest.mark.parametrize("job", [bp.batched_subgraph_sizes, bp.oversize_neighborhoods, bp.batch_members])
 def test_links_are_searched_once(spark, job):
     """The result is built from stored neighborhoods and doesn't go back to the links."""
     assert not [f for f in job(spark, sf("sf0.001")).inputFiles() if "links.parquet" in f]
