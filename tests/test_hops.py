@@ -8,6 +8,7 @@ from collections import defaultdict
 import pytest
 
 from halo.operators import hops
+from halo.operators.triangles import endpoint_pairs
 from halo.sources.tables import simple_undirected_edges
 
 
@@ -43,3 +44,13 @@ def test_no_hops_or_no_centers(spark):
     with pytest.raises(ValueError):
         hops.hop_sizes(spark.createDataFrame([(1,)], "center bigint"), simple, 0)
     assert hops.hop_sizes(spark.createDataFrame([], "center bigint"), simple, 2).count() == 0
+
+
+def test_pairs_within_reach_of_a_hub_are_not_listed(spark):
+    """Everything is two hops apart over the hub: the pairs listed grow with the links, not with their square."""
+    pairs = [(0, v) for v in range(1, 3000)] + [(v, v + 1) for v in range(1, 2999)]
+    links = endpoint_pairs(simple_undirected_edges(spark.createDataFrame(pairs, "src bigint, dst bigint")))
+    near = hops.landmark_distances(links, [0], 2)
+    aimed = links.join(near.withColumnRenamed("vertex_id", "neighbor"), "neighbor")
+    starts = near.select(near["vertex_id"].alias("center"), near["far"].alias("center_far"))
+    assert [level.count() for level in hops.direct_pairs(starts, aimed, 2)] == [2999, 2 * 2998, 0]
