@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halo.operators.ordering import materialize
 from halo.operators.pairs import pairs_within_groups
 from halo.operators.triangles import oriented_edges
 
@@ -42,7 +43,7 @@ def neighborhood_triangles(members: DataFrame, simple: DataFrame) -> DataFrame:
     degree-ordered wedge join; those through the center are the induced
     edges between two other members, since the center is linked to all.
     """
-    io = induced_oriented(members, simple)
+    io = materialize(induced_oriented(members, simple))  # used four times
     wedges = pairs_within_groups(
         io, ["center", "a"], {"b": "b", "deg_b": "db"}, {"b": "c", "deg_b": "dc"},
         lambda: (F.col("db") < F.col("dc")) | ((F.col("db") == F.col("dc")) & (F.col("b") < F.col("c"))),

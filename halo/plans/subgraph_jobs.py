@@ -38,7 +38,7 @@ INDUCED_EDGES_SQL = "WITH " + ACCOUNT_GRAPH_SQL + SIMPLE_SQL + "SELECT center, u
 
 def neighborhood_triangles(spark: SparkSession, base: str) -> DataFrame:
     """Triangles inside each closed neighborhood, and those through its center."""
-    return sg.neighborhood_triangles(account_graph(spark, base).members, _simple(spark, base))
+    return sg.neighborhood_triangles(account_graph(spark, base).with_stored_star().members, _simple(spark, base))
 
 
 NEIGHBORHOOD_TRIANGLES_SQL = "WITH " + ACCOUNT_GRAPH_SQL + SIMPLE_SQL + """,
