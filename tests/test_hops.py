@@ -54,3 +54,13 @@ def test_pairs_within_reach_of_a_hub_are_not_listed(spark):
     aimed = links.join(near.withColumnRenamed("vertex_id", "neighbor"), "neighbor")
     starts = near.select(near["vertex_id"].alias("center"), near["far"].alias("center_far"))
     assert [level.count() for level in hops.direct_pairs(starts, aimed, 2)] == [2999, 2 * 2998, 0]
+
+
+def test_three_hops_over_a_hub_are_not_listed(spark):
+    """Accounts that hang off a hub's neighbors are three or four hops apart; only near ones are listed."""
+    pairs = [(0, v) for v in range(1, 1000)] + [(v, v + 1000) for v in range(1, 1000)]
+    links = endpoint_pairs(simple_undirected_edges(spark.createDataFrame(pairs, "src bigint, dst bigint")))
+    near = hops.landmark_distances(links, [0], 3)
+    aimed = links.join(near.withColumnRenamed("vertex_id", "neighbor"), "neighbor")
+    starts = near.select(near["vertex_id"].alias("center"), near["far"].alias("center_far"))
+    assert [level.count() for level in hops.direct_pairs(starts, aimed, 3)] == [1998, 1998, 0, 0]
