@@ -17,7 +17,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import reduce
 
 import numpy as np
@@ -30,8 +30,10 @@ from pyspark.sql import types as T
 WORKER_BYTES = 4 << 30
 # Rows (members and edges) of a neighborhood that one task handles when parts can be merged.
 PART_ROWS = 500_000
-# Python objects of one member: its id, its map entry and its attribute list.
+# Python objects of one member with attributes: its id, its map entry and its attribute list.
 MEMBER_BYTES = 200
+# An id in an array; a neighborhood's arrays are joined or copied once before user code gets them.
+ID_BYTES = 16
 # A row of the table that brings a neighborhood to Python, and what a text takes besides its characters.
 ROW_BYTES, TEXT_BYTES = 50, 50
 
@@ -59,64 +61,111 @@ def _subgraph_rows(members: DataFrame, star: DataFrame, keys: Sequence[str]) ->
     return m.unionByName(e)
 
 
+class BareMembers(Mapping):
+    """Member map whose values are empty attribute sets: only the ids take memory."""
+
+    def __init__(self, ids: np.ndarray):
+        self._ids = np.unique(ids)
+
+    def __len__(self) -> int:
+        return len(self._ids)
+
+    def __iter__(self) -> Iterator[int]:
+        return map(int, self._ids)
+
+    def __contains__(self, member: object) -> bool:
+        at = int(np.searchsorted(self._ids, member)) if isinstance(member, (int, np.integer)) else len(self._ids)
+        return at < len(self._ids) and bool(self._ids[at] == member)
+
+    def __getitem__(self, member: int) -> list:
+        if member not in self:
+            raise KeyError(member)
+        return []
+
+
 def worker_memory(spark: SparkSession) -> int:
     """Bytes that one whole neighborhood may take in a Python worker of this session.
 
     An executor's Python workers share ``spark.executor.pyspark.memory`` or, without
-    it, the memory overhead.  Half of a worker's share is left to Python itself.
-    In local mode there is no such limit.
+    it, the memory overhead of the executor's container.  Half of a worker's share is left
+    to Python itself.  Standalone clusters have no containers and local mode has no
+    executors, so there is no such limit.
     """
-    if spark.sparkContext.master.startswith("local") and not spark.sparkContext.master.startswith("local-cluster"):
+    master, conf = spark.sparkContext.master, spark.sparkContext.getConf()
+    standalone = master.startswith(("spark://", "local-cluster")) and not conf.get("spark.executor.pyspark.memory", "")
+    if standalone or master.startswith("local") and not master.startswith("local-cluster"):
         return WORKER_BYTES
     read = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsMb
-    conf = spark.sparkContext.getConf()
     overhead = max(384, read(conf.get("spark.executor.memory", "1g")) * float(conf.get("spark.executor.memoryOverheadFactor", "0.1")))
     shared = read(conf.get("spark.executor.pyspark.memory", conf.get("spark.executor.memoryOverhead", f"{int(overhead)}m")))
     return min(WORKER_BYTES, (shared << 20) // int(conf.get("spark.executor.cores", "1")) // 2)
 
 
-def _groups(batches: Iterator[pd.DataFrame], by: Sequence[str], max_bytes: int) -> Iterator[pd.DataFrame]:
+class _Group:
+    """Rows of one neighborhood, or of one part of it, as they arrive."""
+
+    def __init__(self, key: tuple, center: int):
+        self.key, self.center, self.bytes = key, center, 0
+        self.members: list[np.ndarray] = []
+        self.targets: list[np.ndarray] = []
+        self.attrs: list = []
+
+    def add(self, ids: np.ndarray, edge: np.ndarray, attrs: np.ndarray | None) -> None:
+        self.members.append(ids[~edge])
+        self.targets.append(ids[edge])
+        self.bytes += ID_BYTES * len(ids)
+        if attrs is not None:
+            lists = [list(a) if a is not None else [] for a in attrs[~edge]]
+            self.attrs += lists
+            self.bytes += MEMBER_BYTES * len(lists) + sum(len(a) + TEXT_BYTES for names in lists for a in names if a is not None)
+
+    def vertices(self, with_attrs: bool) -> Mapping[int, list]:
+        ids = np.concatenate(self.members)
+        self.members = []
+        return dict(zip(ids.tolist(), self.attrs)) if with_attrs else BareMembers(ids)
+
+    def edges(self) -> pd.DataFrame:
+        targets = np.concatenate(self.targets)
+        self.targets = []
+        return pd.DataFrame({"src": np.full(len(targets), self.center, dtype="int64"), "dst": targets}, copy=False)
+
+
+def _groups(batches: Iterator[pd.DataFrame], by: Sequence[str], max_bytes: int) -> Iterator[_Group]:
     """Runs of rows with equal ``by`` columns, joined across batches; fails above ``max_bytes``."""
-    pending: list[pd.DataFrame] = []
-    pending_key, pending_bytes = None, 0
+    group = None
     for pdf in batches:
         if pdf.empty:
             continue
         columns = [pdf[c].to_numpy() for c in by]
+        ids, edge, centers = pdf["_id"].to_numpy(), pdf["_edge"].to_numpy(dtype=bool), pdf["center"].to_numpy()
+        attrs = pdf["_attrs"].to_numpy() if "_attrs" in pdf else None
         changed = np.zeros(len(pdf) - 1, dtype=bool)
         for values in columns:
             changed |= values[1:] != values[:-1]
         starts = [0, *(np.flatnonzero(changed) + 1), len(pdf)]
         for first, end in zip(starts, starts[1:]):
             key = tuple(values[first] for values in columns)
-            if pending and key != pending_key:
-                yield pd.concat(pending)
-                pending, pending_bytes = [], 0
-            piece = pdf.iloc[first:end]
-            pending.append(piece)
-            pending_key = key
-            pending_bytes += int(piece.memory_usage(index=False).sum()) + MEMBER_BYTES * int((~piece["_edge"]).sum())
-            if "_attrs" in piece:
-                pending_bytes += sum(len(a) + TEXT_BYTES for attrs in piece["_attrs"] if attrs is not None for a in attrs)
-            if pending_bytes > max_bytes:
+            if group is None or key != group.key:
+                if group is not None:
+                    yield group
+                group = _Group(key, int(centers[first]))
+            group.add(ids[first:end], edge[first:end], attrs[first:end] if attrs is not None else None)
+            if group.bytes > max_bytes:
                 named = ", ".join(f"{c} {v}" for c, v in zip(by, key))
                 raise ValueError(f"the neighborhood of {named} is above the per-worker limit of {max_bytes} bytes")
-    if pending:
-        yield pd.concat(pending)
+    if group is not None:
+        yield group
 
 
-def _call_per_group(rows: DataFrame, by: Sequence[str], fn: Callable[[int, pd.DataFrame, dict], dict],
+def _call_per_group(rows: DataFrame, by: Sequence[str], fn: Callable[[int, pd.DataFrame, Mapping], dict],
                     schema: str | T.StructType, max_bytes: int) -> DataFrame:
     out_schema = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
     names = out_schema.fieldNames()
+    with_attrs = "_attrs" in rows.columns
 
-    def one(group: pd.DataFrame) -> list:
-        members, targets = group[~group["_edge"]], group.loc[group["_edge"], "_id"].to_numpy()
-        center = int(group["center"].iloc[0])
-        attrs = members["_attrs"] if "_attrs" in members else [None] * len(members)
-        vertices = {int(i): list(a) if a is not None else [] for i, a in zip(members["_id"], attrs)}
-        edges = pd.DataFrame({"src": np.full(len(targets), center, dtype="int64"), "dst": targets})
-        row = {c: group[c].iloc[0] for c in by} | dict(fn(center, edges, vertices))
+    def one(group: _Group) -> list:
+        vertices, edges = group.vertices(with_attrs), group.edges()
+        row = dict(zip(by, group.key)) | dict(fn(group.center, edges, vertices))
         return [row.get(n) for n in names]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -133,13 +182,14 @@ def _call_per_group(rows: DataFrame, by: Sequence[str], fn: Callable[[int, pd.Da
 
 
 def map_subgraphs(members: DataFrame, star: DataFrame,
-                  fn: Callable[[int, pd.DataFrame, dict], dict], schema: str | T.StructType,
+                  fn: Callable[[int, pd.DataFrame, Mapping], dict], schema: str | T.StructType,
                   keys: Sequence[str] | None = None, worker_bytes: int | None = None) -> DataFrame:
     """One result row per neighborhood from ``fn(center, edges, vertices)``.
 
     ``members(keys..., center, member[, attrs])`` gives the member map: without an
     ``attrs`` column every member gets the empty set user code receives by
-    default (and no attribute data is shipped to Python); pass
+    default (no attribute data is shipped to Python, and the map is a read-only
+    one that stores the ids alone); pass
     ``member_attribute_maps`` for real ones.  ``star(keys..., center, dst)`` gives the
     edges as ``(src, dst)`` rows with ``src`` the center.  ``fn`` returns a dict of the
     schema's columns other than ``keys`` and ``center``.
@@ -156,7 +206,7 @@ def map_subgraphs(members: DataFrame, star: DataFrame,
 
 
 def map_subgraph_parts(members: DataFrame, star: DataFrame,
-                       fn: Callable[[int, pd.DataFrame, dict], dict], schema: str | T.StructType,
+                       fn: Callable[[int, pd.DataFrame, Mapping], dict], schema: str | T.StructType,
                        merge: Sequence[Column], keys: Sequence[str] | None = None,
                        part_rows: int = PART_ROWS, worker_bytes: int | None = None) -> DataFrame:
     """Like :func:`map_subgraphs`, for results that can be merged.

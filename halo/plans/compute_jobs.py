@@ -3,6 +3,8 @@ computation and folding of the results."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +50,7 @@ SELECT account_id, len(list_distinct(cats))::BIGINT AS category_count FROM c
 WHERE len(list_distinct(cats)) < len(attrs)"""
 
 
-def describe_neighborhood(center: int, edges: pd.DataFrame, vertices: dict) -> dict:
+def describe_neighborhood(center: int, edges: pd.DataFrame, vertices: Mapping) -> dict:
     """Example per-neighborhood function: member, edge and loop counts and the largest target."""
     return {
         "member_count": len(vertices),
@@ -101,7 +103,7 @@ SELECT count(*)::BIGINT AS neighborhoods, coalesce(sum(m.n), 0)::BIGINT AS total
 FROM m JOIN e USING (center)"""
 
 
-def profile_neighborhood(center: int, edges: pd.DataFrame, vertices: dict) -> dict:
+def profile_neighborhood(center: int, edges: pd.DataFrame, vertices: Mapping) -> dict:
     """Example function over real attributes: members, those with attributes, and the attributes seen."""
     return {
         "member_count": len(vertices),

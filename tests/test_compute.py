@@ -112,3 +112,21 @@ def test_parts_fit_the_worker(spark):
 def test_worker_memory_follows_the_settings(spark, settings, megabytes):
     context = SimpleNamespace(master=settings["spark.master"], _jvm=spark.sparkContext._jvm, getConf=lambda: settings)
     assert compute.worker_memory(SimpleNamespace(sparkContext=context)) >> 20 == megabytes
+
+
+def test_standalone_workers_have_no_limit_of_their_own(spark):
+    for settings, megabytes in [({}, 4096), ({"spark.executor.pyspark.memory": "2g", "spark.executor.cores": "4"}, 256)]:
+        context = SimpleNamespace(master="spark://host:7077", _jvm=spark.sparkContext._jvm, getConf=lambda: settings)
+        assert compute.worker_memory(SimpleNamespace(sparkContext=context)) >> 20 == megabytes
+
+
+def test_bare_members_take_little_memory(spark):
+    """A neighborhood whose members would take 20 MB as Python objects."""
+    star = spark.range(100_000).select(F.lit(7).cast("bigint").alias("center"), F.col("id").alias("dst"))
+
+    def look_up(center, edges, vertices):
+        return {"member_count": len(vertices), "edge_count": sum(v in vertices and vertices[v] == [] for v in edges["dst"][:100]),
+                "loop_count": int(-1 in vertices) + len(set(vertices) ^ set(edges["dst"])), "max_dst": max(vertices.keys())}
+
+    got = compute.map_subgraphs(nb.closed_neighborhoods(star), star, look_up, cj.DESCRIBE_SCHEMA, worker_bytes=5 << 20)
+    assert rows_of(got) == [(7, 100_000, 100, 0, 99_999)]
