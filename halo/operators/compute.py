@@ -224,9 +224,10 @@ def map_subgraph_parts(members: DataFrame, star: DataFrame,
     if "_attrs" in rows.columns:
         size += F.when(F.col("_attrs").isNull(), 0).otherwise(F.length(F.concat_ws("", "_attrs")) + TEXT_BYTES * F.size("_attrs"))
     parts = F.ceil(F.greatest(F.count(F.lit(1)) / part_rows, 2 * F.sum(size) / worker_bytes))
-    # Few rows: one for each neighborhood that needs more than one part.
+    # Few rows: one for each neighborhood that needs more than one part.  Broadcast, they keep
+    # its rows spread out; a join by center would first bring them all to one task.
     large = rows.groupBy(*by).agg(parts.alias("_parts")).where(F.col("_parts") > 1)
-    dealt = (rows.join(large, by, "left")
+    dealt = (rows.join(F.broadcast(large), by, "left")
              .withColumn("_part", F.pmod(F.xxhash64("_id"), F.coalesce("_parts", F.lit(1)))).drop("_parts"))
     return _call_per_group(dealt, [*by, "_part"], fn, schema, worker_bytes).groupBy(*by).agg(*merge)
 

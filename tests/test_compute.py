@@ -130,3 +130,10 @@ def test_bare_members_take_little_memory(spark):
 
     got = compute.map_subgraphs(nb.closed_neighborhoods(star), star, look_up, cj.DESCRIBE_SCHEMA, worker_bytes=5 << 20)
     assert rows_of(got) == [(7, 100_000, 100, 0, 99_999)]
+
+
+def test_parts_are_dealt_without_gathering_a_center(spark):
+    star = spark.createDataFrame([(1, 2), (1, 3)], "center bigint, dst bigint")
+    parts = compute.map_subgraph_parts(nb.closed_neighborhoods(star), star, cj.describe_neighborhood, cj.DESCRIBE_SCHEMA, [F.sum("member_count")])
+    plan = parts._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
