@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halo.operators.ordering import materialize
+from halo.operators.spread import common_values, copied, dealt
 
 
 def pattern_moves(pattern: Sequence[tuple[str, bool]]) -> list[tuple[str, int, int]]:
@@ -36,17 +37,25 @@ def reached_by_pattern(starts: DataFrame, edges: DataFrame, pattern: Sequence[tu
     """
     if not pattern:
         raise ValueError("the pattern needs at least one label")
-    spark = edges.sparkSession
-    moves = spark.createDataFrame(pattern_moves(pattern), "label string, done int, next int")
-    steps = materialize(edges.where(F.col("label").isin(*{label for label, _ in pattern})).distinct()
-                        .join(moves, "label").select(F.col("src").alias("vertex_id"), "done", "dst", "next").distinct())
+    moves = F.array(*[F.struct(F.lit(label).alias("label"), F.lit(done).alias("done"), F.lit(then).alias("next"))
+                      for label, done, then in pattern_moves(pattern)])
+    fitting = edges.where(F.col("label").isin(*{label for label, _ in pattern}))
+    common = common_values(fitting, "src")
+    # Each link looks up its own moves: joined by label, all links of a label would meet in one task.
+    own = F.filter(moves, lambda move: move["label"] == F.col("label"))
+    steps = (fitting.select("src", "dst", F.explode(own).alias("move"))
+             .select(F.col("src").alias("vertex_id"), "move.done", "dst", "move.next").distinct())
+    steps = materialize(dealt(steps, "vertex_id", "dst", common))
     zero = F.lit(0)
     places = materialize(starts.select(F.col("start").alias("vertex_id"), zero.alias("done"), zero.cast("bigint").alias("length"), "start").distinct())
     length = 0
     while not places.where(F.col("length") == length).isEmpty():
         length += 1
-        ahead = places.where(F.col("length") == length - 1).join(steps, ["vertex_id", "done"]).select(
+        last = places.where(F.col("length") == length - 1).select("vertex_id", "done", "start")
+        ahead = copied(last, "vertex_id", common).join(steps, ["vertex_id", "done", "part"]).select(
             F.col("dst").alias("vertex_id"), F.col("next").alias("done"), F.lit(length).cast("bigint").alias("length"), "start")
-        best = F.min(F.struct("length", "start"))
-        places = materialize(places.unionByName(ahead).groupBy("vertex_id", "done").agg(best.alias("best")).select("vertex_id", "done", "best.*"))
+        # A place found earlier is nearer than all that are found now.
+        found = places.unionByName(ahead).groupBy("vertex_id", "done").agg(
+            F.min("length").alias("length"), F.min(F.when(F.col("length") < length, F.col("start"))).alias("known"), F.min("start").alias("start"))
+        places = materialize(found.select("vertex_id", "done", "length", F.coalesce("known", "start").alias("start")))
     return places.where(F.col("done") == len(pattern)).select("vertex_id", "length", "start")

@@ -7,9 +7,12 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from halo.operators import paths
 from halo.operators.cores import core_numbers
 from halo.operators.influence import walk_scores
+from halo.operators.ordering import materialize
 from halo.operators.paths import reached_by_pattern
 from halo.operators.suggestions import suggest_links
 from halo.plans import link_analysis as la
@@ -161,3 +164,12 @@ def test_patterns_against_longer_and_longer_walks(spark, pattern):
     got = reached_by_pattern(spark.createDataFrame([(s,) for s in starts], "start bigint"),
                              spark.createDataFrame(list(edges), "src bigint, dst bigint, label string"), pattern)
     assert rows_of(got) == sorted([(v, *best) for v, best in want.items()], key=repr)
+
+
+def test_path_steps_of_a_hub_are_dealt_over_tasks(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(paths, "materialize", lambda df: stored.append(materialize(df)) or stored[-1])
+    edges = spark.range(1, 4001).selectExpr("0L AS src", "id AS dst", "'a' AS label")
+    got = reached_by_pattern(spark.createDataFrame([(0,)], "start bigint"), edges, [("a", False)])
+    assert got.count() == 4000 and got.select("length", "start").distinct().collect() == [(1, 0)]
+    assert stored[0].groupBy("vertex_id", "done", "part").count().agg(F.max("count")).first()[0] < 400
