@@ -6,9 +6,11 @@ are ignored and self-loops dropped.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halo.operators.ordering import materialize
 from halo.operators.triangles import degrees, endpoint_pairs
 from halo.sources.tables import account_vertices, read_table, simple_undirected_edges
 
@@ -20,25 +22,38 @@ def _accounts_and_links(spark, base):
     return accounts, simple_undirected_edges(read_table(spark, base, "links").select("src", "dst"))
 
 
+def numbered_attributes(accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(attribute, number)``, and ``(id, numbers)`` with the numbers of each account's attributes."""
+    held = accounts.select("id", F.explode("attrs").alias("attribute"))
+    names = materialize(held.select("attribute").distinct().withColumn("number", F.monotonically_increasing_id()))
+    return names, materialize(held.join(names, "attribute").groupBy("id").agg(F.collect_list("number").alias("numbers")))
+
+
 def attribute_homophily(spark: SparkSession, base: str) -> DataFrame:
     """How much more often than chance the holders of each attribute are linked.
 
     Chance keeps every account's number of neighbors and draws the links at random.
     """
     accounts, simple = _accounts_and_links(spark, base)
+    simple = simple.persist(StorageLevel.MEMORY_AND_DISK)
     accounts = accounts.where(F.size("attrs") > 0)
     ends = (accounts.join(degrees(simple).withColumnRenamed("vertex_id", "id"), "id", "left")
             .select(F.explode("attrs").alias("attribute"), F.coalesce("degree", F.lit(0)).alias("degree"))
             .groupBy("attribute").agg(F.count(F.lit(1)).alias("account_count"), F.sum("degree").alias("link_ends")))
-    shared = (simple.join(accounts.select(F.col("id").alias("u"), F.col("attrs").alias("attrs_u")), "u")
-              .join(accounts.select(F.col("id").alias("v"), F.col("attrs").alias("attrs_v")), "v")
-              .select(F.explode(F.array_intersect("attrs_u", "attrs_v")).alias("attribute"))
-              .groupBy("attribute").agg(F.count(F.lit(1)).alias("shared_pairs")))
+    # Links carry numbers, which are much shorter than the attributes' names.
+    names, numbered = numbered_attributes(accounts)
+    shared = (simple.join(numbered.select(F.col("id").alias("u"), F.col("numbers").alias("of_u")), "u")
+              .join(numbered.select(F.col("id").alias("v"), F.col("numbers").alias("of_v")), "v")
+              .select(F.explode(F.array_intersect("of_u", "of_v")).alias("number"))
+              .groupBy("number").agg(F.count(F.lit(1)).alias("shared_pairs")).join(names, "number").drop("number"))
     links = simple.agg(F.count(F.lit(1))).scalar()
     expected = F.pow(F.col("link_ends").cast("double"), 2) / (4 * links)
-    return (ends.join(shared, "attribute", "left").na.fill(0, ["shared_pairs"])
-            .select("attribute", "account_count", "link_ends", "shared_pairs",
-                    F.when(F.col("link_ends") > 0, F.col("shared_pairs") / expected).alias("lift")))
+    try:
+        return materialize(ends.join(shared, "attribute", "left").na.fill(0, ["shared_pairs"])
+                           .select("attribute", "account_count", "link_ends", "shared_pairs",
+                                   F.when(F.col("link_ends") > 0, F.col("shared_pairs") / expected).alias("lift")))
+    finally:
+        simple.unpersist()
 
 
 HOMOPHILY_SQL = """

@@ -26,3 +26,11 @@ def test_small_graph(spark, tmp_path):
     assert rows_of(aj.infer_hometowns(spark, str(tmp_path))) == [(4, a, 2, 3)]
     # Five linked pairs; A is held by 1 and 3 (two neighbors each), which are linked.
     assert rows_of(aj.attribute_homophily(spark, str(tmp_path))) == [(a, 2, 4, 1, 1.25), (b, 3, 3, 0, 0.0)]
+
+
+def test_attributes_are_numbered_once(spark):
+    accounts = spark.createDataFrame([(1, ["a", "b"]), (2, ["b"]), (3, [])], "id bigint, attrs array<string>")
+    names, numbered = aj.numbered_attributes(accounts)
+    number = {r["attribute"]: r["number"] for r in names.collect()}
+    assert len(number) == len(set(number.values())) == 2
+    assert {r["id"]: set(r["numbers"]) for r in numbered.collect()} == {1: {number["a"], number["b"]}, 2: {number["b"]}}
