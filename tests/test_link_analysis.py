@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from halo.operators import paths
+from halo.operators import cores, paths
 from halo.operators.cores import core_numbers
 from halo.operators.influence import walk_scores
 from halo.operators.ordering import materialize
@@ -173,3 +173,22 @@ def test_path_steps_of_a_hub_are_dealt_over_tasks(spark, monkeypatch):
     got = reached_by_pattern(spark.createDataFrame([(0,)], "start bigint"), edges, [("a", False)])
     assert got.count() == 4000 and got.select("length", "start").distinct().collect() == [(1, 0)]
     assert stored[0].groupBy("vertex_id", "done", "part").count().agg(F.max("count")).first()[0] < 400
+
+
+def test_core_numbers_follow_a_long_chain_at_once(spark, monkeypatch):
+    """The ends of a path take one vertex after another with them; a few steps must do for all."""
+    steps = []
+    monkeypatch.setattr(cores, "materialize", lambda df: steps.append(1) or materialize(df))
+    path = spark.range(500).select(F.col("id").alias("u"), (F.col("id") + 1).alias("v"))
+    assert {tuple(r) for r in core_numbers(path).collect()} == {(v, 1) for v in range(501)}
+    assert len(steps) < 10
+
+
+def test_core_numbers_with_the_links_of_an_estimate_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(cores, "PEELED_LINKS", 12)
+    ring = [(v, v + 1) for v in range(11)] + [(0, 11)]
+    tail = [(11, 12), (12, 13), (13, 14)]
+    clique = [(u, v) for u in range(20, 25) for v in range(u + 1, 25)]
+    simple = spark.createDataFrame(ring + tail + clique, "u bigint, v bigint")
+    want = {**{v: 2 for v in range(12)}, 12: 1, 13: 1, 14: 1, **{v: 4 for v in range(20, 25)}}
+    assert dict(map(tuple, core_numbers(simple).collect())) == want
