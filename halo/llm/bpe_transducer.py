@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import hashlib
 import string
 from collections.abc import Callable, Iterable, Iterator
@@ -45,6 +46,7 @@ MAX_STATES = 200_000
 MAX_WORDS = 200_000
 MAX_PAIRS = 500_000
 DECODE_CHUNK = 8192
+CONFIG = -1  # key of a state's configuration, next to the bytes it has transitions for
 LETTER_STARTS = frozenset(" " + string.ascii_letters)
 
 ENCODED = "ids array<int>, n_tokens bigint"
@@ -78,13 +80,15 @@ class Transducer:
             self.ends[node] = rank
         self.adjacent: dict[int, bool] = {}
         self.halves: dict[int, tuple[int, int] | None] = {}
+        self.states = {}
         self._forget()
 
     def _forget(self) -> None:
+        for state in self.states.values():  # states refer to each other, which would keep them all alive
+            state.clear()
         start = (0, -1)
-        self.start: dict[int, tuple[dict, int, int]] = {}
-        self.states: dict[tuple[int, ...], dict[int, tuple[dict, int, int]]] = {start: self.start}
-        self.configs: dict[int, tuple[int, ...]] = {id(self.start): start}
+        self.start: dict[int, tuple] = {CONFIG: start}
+        self.states: dict[tuple[int, ...], dict[int, tuple]] = {start: self.start}
 
     def merged(self, data: bytes, stop: int = 1) -> list[int]:
         """Merge result of a short byte string, straight from the definition; at ``stop`` parts merging ends early."""
@@ -131,28 +135,27 @@ class Transducer:
             else:
                 return True
 
-    def _move(self, state: dict[int, tuple[dict, int, int]], byte: int) -> tuple[dict, int, int]:
+    def _move(self, state: dict[int, tuple], byte: int) -> tuple[dict, int, int]:
         """Build the transition of ``state`` on ``byte``: next state, token, token length.
 
-        A state is the table of its known transitions.  Its configuration lists,
+        A state is the table of its known transitions and its configuration, which lists,
         for every place where a token may have begun, the trie node of the bytes
         since then and the token before that place.
         """
-        config, grown, ended = self.configs[id(state)], [], -1
-        for i in range(0, len(config), 2):
-            node = self.trie[config[i]].get(byte)
+        trie, ends, grown, ended = self.trie, self.ends, [], -1
+        places = iter(state[CONFIG])
+        for place, before in zip(places, places):
+            node = trie[place].get(byte)
             if node is None:
                 continue
-            before, token = config[i + 1], self.ends[node]
-            if ended < 0 and token >= 0 and self._may_follow(before, token):
-                ended = token
-            if self.trie[node]:
+            if ended < 0 and ends[node] >= 0 and self._may_follow(before, ends[node]):
+                ended = ends[node]
+            if trie[node]:
                 grown += (node, before)
         target = (*grown, 0, ended)
         after = self.states.get(target)
         if after is None:
-            after = self.states[target] = {}
-            self.configs[id(after)] = target
+            after = self.states[target] = {CONFIG: target}
         move = state[byte] = (after, ended, len(self.token_bytes[ended]))
         return move
 
@@ -165,13 +168,11 @@ class Transducer:
             self._forget()
         if len(self.adjacent) > MAX_PAIRS:
             self.adjacent.clear()
-        step, steps = (self.start, -1, 0), []
+        state, steps = self.start, []
         for byte in word:
-            try:
-                step = step[0][byte]
-            except KeyError:
-                step = self._move(step[0], byte)
+            step = state.get(byte) or self._move(state, byte)
             steps.append(step)
+            state = step[0]
         out, at = [], len(steps) - 1
         while at >= 0:
             _, token, length = steps[at]
@@ -228,7 +229,10 @@ class Codec:
             if piece.isascii() and piece[1:].isalpha() and piece[0] in LETTER_STARTS:  # one word by any split
                 ids = encode(piece.encode())
             else:
-                ids = [i for word in self._split(piece) for i in encode(word.encode("utf-8", "replace"))]
+                ids = []
+                for word in self._split(piece):
+                    seen = self.pieces.get(word) or self.older.get(word)
+                    ids += seen[0] if seen else encode(word.encode("utf-8", "replace"))
             known = (ids, ",".join(map(str, ids)))
         self.pieces[piece] = known
         return known
@@ -281,7 +285,12 @@ def _per_text(df: DataFrame, ranks: bytes, schema: str, row: Callable[[Codec, st
         if "codec" not in kept:
             kept["codec"] = Codec(parse_ranks(kept["ranks"]))
         for batch in texts:
-            yield pd.DataFrame([row(kept["codec"], text or "") for text in batch], columns=names)
+            gc.disable()  # the caches hold very many objects and no garbage, and would be searched for it again and again
+            try:
+                rows = [row(kept["codec"], text or "") for text in batch]
+            finally:
+                gc.enable()
+            yield pd.DataFrame(rows, columns=names)
 
     return run
 
