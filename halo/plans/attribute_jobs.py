@@ -10,7 +10,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halo.operators.ordering import materialize
+from halo.operators.ordering import materialize, shuffles_for
 from halo.operators.triangles import degrees, endpoint_pairs
 from halo.sources.tables import account_vertices, read_table, simple_undirected_edges
 
@@ -87,9 +87,12 @@ def infer_hometowns(spark: SparkSession, base: str) -> DataFrame:
                .groupBy("vertex_id", "town").agg(F.count(F.lit(1)).alias("n")))
     is_vote = F.col("town").isNotNull()
     best = F.min(F.when(is_vote, F.struct((-F.col("n")).alias("rank"), "town")))
-    return (counted.groupBy("vertex_id").agg(best.alias("best"), F.max(F.when(~is_vote, F.col("n"))).alias("voters"))
-            .select(F.col("vertex_id").alias("account_id"), F.col("best.town").alias("hometown"),
-                    (-F.col("best.rank")).alias("votes"), "voters"))
+    winners = (counted.groupBy("vertex_id").agg(best.alias("best"), F.max(F.when(~is_vote, F.col("n"))).alias("voters"))
+               .select(F.col("vertex_id").alias("account_id"), F.col("best.town").alias("hometown"),
+                       (-F.col("best.rank")).alias("votes"), "voters"))
+    # Every link is heard at both ends.
+    with shuffles_for(spark, 2 * read_table(spark, base, "links").count()):
+        return materialize(winners)
 
 
 HOMETOWNS_SQL = """

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from halo.operators import ordering
 from halo.plans import attribute_jobs as aj
 from tests.conftest import assert_matches_sql, rows_of, sf
 
@@ -34,3 +35,20 @@ def test_attributes_are_numbered_once(spark):
     number = {r["attribute"]: r["number"] for r in names.collect()}
     assert len(number) == len(set(number.values())) == 2
     assert {r["id"]: set(r["numbers"]) for r in numbered.collect()} == {1: {number["a"], number["b"]}, 2: {number["b"]}}
+
+
+def test_hometown_votes_are_dealt_over_more_tasks_when_links_are_many(spark, monkeypatch):
+    base = sf("sf0.001")
+    rows = 2 * spark.read.parquet(f"{base}/links.parquet").count()
+    monkeypatch.setattr(ordering, "ROWS_PER_BLOCK", rows // 40)
+    monkeypatch.setattr(ordering, "TASK_BYTES", "1")
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", ordering.SHUFFLE_PARTITIONS: "2"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        assert aj.infer_hometowns(spark, base).rdd.getNumPartitions() >= 40
+        assert spark.conf.get(ordering.SHUFFLE_PARTITIONS) == "2"
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
