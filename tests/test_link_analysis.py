@@ -97,6 +97,12 @@ def test_suggestions_do_not_depend_on_what_counts_as_hot(spark, hot_degree):
     assert len(got) == len(want) and set(map(tuple, got)) == want
 
 
+def test_hot_accounts_stay_hot_in_a_larger_graph():
+    """A graph many times as large, with the same number of links an account, must not list the neighbors of its hubs."""
+    assert la.hot_from(472_000, 40_000) == la.hot_from(472_000 * 600, 40_000 * 600) == 377
+    assert la.hot_from(0, 0) == 64
+
+
 def peeled(edges, vertices):
     """Core numbers by removing the vertex with the fewest neighbors again and again."""
     near = defaultdict(set)
